@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import cleaning, features
+from storelens.operators import cleaning, explore, features, quality, timeseries
 from storelens.sources import read_table
 
 
@@ -63,3 +63,127 @@ def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per purchasing customer with a current shopper record."""
     return _features(spark, data_dir)
+
+
+# ----------------------------------------------------------------------------- quality
+
+
+def _raw(spark: SparkSession, data_dir: str):
+    return tuple(read_table(spark, data_dir, t) for t in ("purchases", "shoppers", "products", "stock_levels"))
+
+
+def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seventeen data-quality checks on the raw tables, one row per check."""
+    return quality.validate(*_raw(spark, data_dir))
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks run, passed, failed, warned and whether the data is ready for modelling."""
+    return quality.validation_summary(validate_raw_tables(spark, data_dir))
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing cells, date span and distinct categories per raw table."""
+    return quality.dataset_profile(*_raw(spark, data_dir))
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once: re-sent copies versus corrections."""
+    return quality.duplicate_transactions(read_table(spark, data_dir, "purchases"))
+
+
+def orphan_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales referencing unknown customers or products, with their revenue."""
+    return quality.orphan_sales(
+        _clean(spark, data_dir), read_table(spark, data_dir, "shoppers"), read_table(spark, data_dir, "products")
+    )
+
+
+# ----------------------------------------------------------------------------- exploration
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month with empty months as zero."""
+    return explore.monthly_revenue(_clean(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and share per product category, largest first."""
+    return explore.revenue_by_category(_clean(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and share per sales channel, largest first."""
+    return explore.revenue_by_channel(_clean(spark, data_dir))
+
+
+def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """25-bin equal-width histogram of current customers' ages."""
+    shoppers = cleaning.current_shoppers(read_table(spark, data_dir, "shoppers"))
+    return explore.histogram(shoppers, "age", 25)
+
+
+def daily_revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """40-bin equal-width histogram of daily revenue totals."""
+    return explore.histogram(timeseries.daily_sales(_clean(spark, data_dir)), "revenue", 40)
+
+
+def loyalty_tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per loyalty tier and their percentage."""
+    return explore.loyalty_tier_shares(cleaning.current_shoppers(read_table(spark, data_dir, "shoppers")))
+
+
+def discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and mean revenue per discount band."""
+    return explore.discount_bands(_clean(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of quantity, unit price, discount and revenue (cleaned sales)."""
+    return explore.correlation_matrix(_cleaned_sales(spark, data_dir))
+
+
+def quarterly_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online and In-Store revenue per calendar quarter."""
+    return explore.quarterly_channel_revenue(_clean(spark, data_dir))
+
+
+def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline sales statistics over current rows."""
+    purchases = read_table(spark, data_dir, "purchases")
+    return explore.sales_summary(cleaning.current_purchases(purchases), read_table(spark, data_dir, "products"))
+
+
+# ----------------------------------------------------------------------------- daily series
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The price cap changes unit_price only, so the revenue series is built from clean rows.
+    return timeseries.daily_sales(_clean(spark, data_dir))
+
+
+def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with 7- and 30-row trailing means and calendar columns."""
+    return _daily(spark, data_dir)
+
+
+def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-row rolling mean and sample standard deviation of daily revenue."""
+    return timeseries.rolling_stats(_daily(spark, data_dir))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend, Q4 and cyclical calendar encodings per day of the series."""
+    return timeseries.calendar_features(_daily(spark, data_dir))
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 log-revenue forecasting features per date."""
+    return timeseries.forecast_features(_daily(spark, data_dir)).select(
+        "date", "y", *timeseries.LOG_FEATURES
+    )
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows and the 60-day hold-out of the forecasting features."""
+    return timeseries.time_split(timeseries.forecast_features(_daily(spark, data_dir))).select("date", "split")

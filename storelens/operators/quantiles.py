@@ -25,6 +25,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -76,7 +89,7 @@ def exact_quantiles(
     )
 
     if keys:
-        tagged = x.join(targets, on=keys, how="inner")
+        tagged = join_null_safe(x, targets, keys)
     else:
         # One row per target: a bounded broadcast.
         tagged = x.crossJoin(F.broadcast(targets))
@@ -91,7 +104,7 @@ def exact_quantiles(
         F.row_number().over(Window.partitionBy(*keys, "q_index").orderBy("_x")) - 1,
     )
     picked = (
-        ranked.join(below, on=[*keys, "q_index"], how="left")
+        join_null_safe(ranked, below, [*keys, "q_index"], how="left")
         .withColumn("_rank", F.col("_j") + F.coalesce(F.col("_below"), F.lit(0)))
         .where((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k") + 1))
         .groupBy(*keys, "q_index")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import cleaning, explore, features, quality, timeseries
+from storelens.operators import churn, cleaning, drift, explore, features, inventory, quality, timeseries
 from storelens.sources import read_table
 
 
@@ -187,3 +187,99 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows and the 60-day hold-out of the forecasting features."""
     return timeseries.time_split(timeseries.forecast_features(_daily(spark, data_dir))).select("date", "split")
+
+
+# ----------------------------------------------------------------------------- inventory
+
+
+def _recommendations(spark: SparkSession, data_dir: str, keep_lead_time: bool = False) -> DataFrame:
+    return inventory.inventory_recommendations(
+        _clean(spark, data_dir),
+        read_table(spark, data_dir, "products"),
+        cleaning.current_stock(read_table(spark, data_dir, "stock_levels")),
+        keep_lead_time=keep_lead_time,
+    )
+
+
+def inventory_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product demand, EOQ, safety stock, reorder point, days of stock, status and order."""
+    return _recommendations(spark, data_dir)
+
+
+def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per stock status and the value of recommended orders."""
+    return inventory.inventory_health(_recommendations(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to order now, fewest days of stock first."""
+    return inventory.reorder_list(_recommendations(spark, data_dir))
+
+
+def days_of_stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median days of stock per category against a 30-day minimum."""
+    return inventory.days_of_stock_by_category(_recommendations(spark, data_dir))
+
+
+def reorder_value_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products, products to reorder and order value per warehouse."""
+    return inventory.reorder_value_by_warehouse(
+        _recommendations(spark, data_dir),
+        cleaning.current_stock(read_table(spark, data_dir, "stock_levels")),
+        read_table(spark, data_dir, "products"),
+    )
+
+
+def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock and reorder points of every product under every what-if plan."""
+    return inventory.inventory_what_if(
+        _recommendations(spark, data_dir, keep_lead_time=True), read_table(spark, data_dir, "scenarios")
+    )
+
+
+# ----------------------------------------------------------------------------- drift
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of revenue, quantity and discount: sales to 2024-12-31 against later sales."""
+    return drift.temporal_drift(_clean(spark, data_dir))
+
+
+def approx_temporal_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """drift_report with sketch-based baseline deciles for very large baselines."""
+    return drift.temporal_drift(_clean(spark, data_dir), approximate=True, accuracy=10_000)
+
+
+def monthly_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of revenue, quantity and discount for each month after the cutoff."""
+    return drift.monthly_drift(_clean(spark, data_dir))
+
+
+def sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of customer recency, frequency and monetary between two seeded halves."""
+    return drift.sample_drift(_features(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- churn
+
+
+def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort active 180 to 90 days before the last sale; churned when silent since."""
+    return churn.churn_labels(_clean(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80/20 split of the churn cohort keeping the churn proportion."""
+    return churn.stratified_split(churn_labels(spark, data_dir))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights that make churned and retained training customers count equally."""
+    return churn.class_weights(stratified_split(spark, data_dir))
+
+
+def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per customer region over the churn cohort."""
+    return churn.churn_rate_by_region(
+        churn_labels(spark, data_dir), cleaning.current_shoppers(read_table(spark, data_dir, "shoppers"))
+    )

@@ -175,25 +175,25 @@ def roc_curve(scored: DataFrame, label: str = "churned", score_col: str = "score
     per = scored.groupBy(*keys, F.col(score_col).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
     )
-    totals = per.groupBy(*keys).agg(F.sum("_p").alias("_P"), F.sum("_n").alias("_N"))
+    totals = per.groupBy(*keys).agg(F.sum("_p").alias("_ptot"), F.sum("_n").alias("_ntot"))
     cum = global_running_sum(per, [F.col("threshold").desc()], ["_p", "_n"], keys=keys)
     # Positives outscoring negatives: sum over scores of p * (negatives strictly below + half the ties).
-    below = F.col("_N") - F.col("_n_cum")
+    below = F.col("_ntot") - F.col("_n_cum")
     auc_terms = cum.join(totals, on=keys, how="inner") if keys else cum.crossJoin(F.broadcast(totals))
     auc = auc_terms.groupBy(*keys).agg(
-        F.sum(F.col("_p") * (below + F.col("_n") * 0.5)).alias("_u"), F.first("_P").alias("_P"), F.first("_N").alias("_N")
+        F.sum(F.col("_p") * (below + F.col("_n") * 0.5)).alias("_u"), F.first("_ptot").alias("_ptot"), F.first("_ntot").alias("_ntot")
     )
     auc = auc.select(
         *keys,
-        F.when((F.col("_P") > 0) & (F.col("_N") > 0), round_half_even(F.col("_u") / (F.col("_P") * F.col("_N")), 4)).alias(
+        F.when((F.col("_ptot") > 0) & (F.col("_ntot") > 0), round_half_even(F.col("_u") / (F.col("_ptot") * F.col("_ntot")), 4)).alias(
             "auc"
         ),
     )
     rates = auc_terms.select(
         *keys,
         "threshold",
-        F.when(F.col("_N") > 0, F.col("_n_cum") / F.col("_N")).alias("fpr"),
-        F.when(F.col("_P") > 0, F.col("_p_cum") / F.col("_P")).alias("tpr"),
+        F.when(F.col("_ntot") > 0, F.col("_n_cum") / F.col("_ntot")).alias("fpr"),
+        F.when(F.col("_ptot") > 0, F.col("_p_cum") / F.col("_ptot")).alias("tpr"),
     )
     return (rates.join(auc, on=keys, how="inner") if keys else rates.crossJoin(F.broadcast(auc))).select(
         *keys, "threshold", "fpr", "tpr", "auc"

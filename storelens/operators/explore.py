@@ -264,3 +264,36 @@ def executive_kpis(cleaned: DataFrame, scores: DataFrame | None = None, high_ris
         F.col("active_customers").cast("long"),
         "high_risk",
     )
+
+
+def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+    """Distinct buying customers per month from a HyperLogLog sketch (relative error ~rsd).
+
+    Months whose estimate is below ``exact_below`` are recounted exactly from distinct
+    (month, customer) pairs of those months only, so small months are exact while large
+    months never pay for an exact distinct count.
+    """
+    rows = clean.select(F.trunc("date", "month").alias("month_start"), "customer_id")
+    est = rows.groupBy("month_start").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("_approx"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    small = est.where(F.col("_approx") < exact_below).select("month_start")
+    exact = (
+        rows.join(F.broadcast(small), on="month_start", how="left_semi")
+        .where(F.col("customer_id").isNotNull())
+        .distinct()
+        .groupBy("month_start")
+        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
+    )
+    return (
+        est.join(exact, on="month_start", how="left")
+        .select(
+            "month_start",
+            F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0.0)))
+            .otherwise(F.col("_approx"))
+            .alias("approx_customers"),
+            "rows",
+        )
+        .orderBy("month_start")
+    )

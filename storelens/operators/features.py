@@ -201,3 +201,77 @@ def customer_features(clean: DataFrame, shoppers_current: DataFrame, products: D
         .withColumn("category_diversity", F.coalesce(F.col("category_diversity"), F.lit(0)).cast("long"))
     )
     return encode_demographics(joined).select(*FEATURE_COLUMNS)
+
+
+def approx_rfm_scores(clean: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """RFM scores with sketch-based quintile edges (rank error at most 1/accuracy).
+
+    For customer bases too large for exact edges: one aggregate with a quantile
+    sketch per measure, no bracket pass.
+    """
+    base = rfm(clean)
+    edges = base.agg(
+        F.percentile_approx(F.col("recency").cast("double"), QUINTILES, accuracy).alias("r_edges"),
+        F.percentile_approx(F.col("frequency").cast("double"), QUINTILES, accuracy).alias("f_edges"),
+        F.percentile_approx(F.col("monetary").cast("double"), QUINTILES, accuracy).alias("m_edges"),
+    )
+    return score_rfm(base, edges).select(
+        "customer_id", "recency", "frequency", "monetary", "R", "F", "M", "rfm_score", "rfm_total"
+    )
+
+
+def rfm_month_end_snapshots(clean: DataFrame) -> DataFrame:
+    """RFM values and quintile scores of every customer as of each month end.
+
+    Rows are first reduced to one per (customer, month); cumulative sums over each
+    customer's months give the snapshot values, and edges are computed per month end
+    over that snapshot's customers.
+    """
+    rows = clean.where(F.col("customer_id").isNotNull())
+    monthly = rows.groupBy("customer_id", F.last_day("date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.round(F.col("revenue") * 100).cast("long")).alias("_cents"),
+        F.max("date").alias("_last"),
+    )
+    span = monthly.agg(F.max("month_end").alias("_hi"))
+    firsts = monthly.groupBy("customer_id").agg(F.min("month_end").alias("_first")).crossJoin(F.broadcast(span))
+    grid = firsts.select(
+        "customer_id",
+        F.explode(F.sequence(F.trunc("_first", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("_m"),
+    ).select("customer_id", F.last_day("_m").alias("month_end"))
+    w = Window.partitionBy("customer_id").orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    snap = (
+        grid.join(monthly, on=["customer_id", "month_end"], how="left")
+        .select(
+            "customer_id",
+            "month_end",
+            F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w).cast("long").alias("frequency"),
+            (F.sum(F.coalesce(F.col("_cents"), F.lit(0))).over(w).cast("double") / 100.0).alias("monetary"),
+            F.max("_last").over(w).alias("_last"),
+        )
+        .select(
+            "month_end",
+            "customer_id",
+            (F.datediff("month_end", "_last") + 1).cast("int").alias("recency"),
+            "frequency",
+            "monetary",
+        )
+    )
+    edges = rfm_edges(snap, keys=["month_end"])
+    return score_rfm(snap, edges, keys=["month_end"]).select(
+        "month_end", "customer_id", "recency", "frequency", "monetary", "R", "F", "M", "rfm_total"
+    )
+
+
+def behaviour_before(clean: DataFrame, products: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Behaviour features from clean rows dated before ``as_of.ref_date`` only (no label leakage)."""
+    early = clean.crossJoin(F.broadcast(as_of)).where(F.col("date") < F.col("ref_date")).drop("ref_date")
+    agg = customer_aggregates(early)
+    behaviour = customer_behaviour(early, agg)
+    diversity = category_diversity(early, products)
+    return (
+        agg.select("customer_id", F.col("frequency").cast("long").alias("frequency"), "monetary")
+        .join(behaviour, on="customer_id", how="inner")
+        .join(diversity, on="customer_id", how="left")
+        .withColumn("category_diversity", F.coalesce(F.col("category_diversity"), F.lit(0)).cast("long"))
+    )

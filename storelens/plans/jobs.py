@@ -8,15 +8,32 @@ a lazy DataFrame; nothing is collected.  The folder holds ``purchases``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from storelens.operators import churn, cleaning, drift, explore, features, inventory, quality, timeseries
+from pyspark.sql import functions as F
+
+from storelens.functions import canonical_category
+from storelens.operators import (
+    churn,
+    cleaning,
+    drift,
+    explore,
+    features,
+    forecast,
+    inventory,
+    quality,
+    segmentation,
+    timeseries,
+)
 from storelens.sources import read_table
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current purchases that pass the row rule (no price cap): the base of most reports."""
     return cleaning.clean_rows(read_table(spark, data_dir, "purchases"))
 
 
+_clean = clean_rows
+
+
 def _cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_table(spark, data_dir, "purchases"))
 
@@ -283,3 +300,113 @@ def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_rate_by_region(
         churn_labels(spark, data_dir), cleaning.current_shoppers(read_table(spark, data_dir, "shoppers"))
     )
+
+
+# ----------------------------------------------------------------------------- forecasting
+
+
+def ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-ridge fit on the training period, predictions for the 60-day hold-out."""
+    pred, _ = forecast.ridge_backtest(_daily(spark, data_dir))
+    return pred
+
+
+def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day recursive forecast of daily revenue from the training-only ridge model."""
+    daily = _daily(spark, data_dir)
+    _, model = forecast.ridge_backtest(daily)
+    return forecast.recursive_forecast(daily, model)
+
+
+def raw_ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-revenue ridge baseline (12 features) on the 60-day hold-out."""
+    return forecast.raw_ridge_backtest(_daily(spark, data_dir))
+
+
+def gbt_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees (200 x depth 4) on 16 raw-revenue features, 60-day hold-out."""
+    return forecast.tree_backtest(_daily(spark, data_dir), "gbt")
+
+
+def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest (150 x depth 8) on 16 raw-revenue features, 60-day hold-out."""
+    return forecast.tree_backtest(_daily(spark, data_dir), "forest")
+
+
+def _category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    cats = read_table(spark, data_dir, "products").select(
+        "product_id", canonical_category("category").alias("category")
+    )
+    return clean.join(cats, on="product_id", how="inner").where(F.col("category").isNotNull())
+
+
+def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue, units and trailing means per product category."""
+    rows = _category_daily(spark, data_dir)
+    daily = timeseries.daily_sales(rows, keys=["category"])
+    units = rows.groupBy("category", "date").agg(F.sum("quantity").cast("long").alias("units"))
+    return daily.join(units, on=["category", "date"], how="inner").select(
+        "category", "date", "revenue", "units", "rolling_7d", "rolling_30d"
+    )
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-ridge back-test and 30-day recursive forecast for every category series."""
+    daily = timeseries.daily_sales(_category_daily(spark, data_dir), keys=["category"]).select(
+        "category", "date", "revenue"
+    )
+    return forecast.forecast_series(daily, keys=["category"])
+
+
+# ----------------------------------------------------------------------------- segmentation
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of the six segmentation features per customer."""
+    return segmentation.standardize(_features(spark, data_dir))
+
+
+def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and sample silhouette of k-means (10 restarts) for k = 2..9."""
+    return segmentation.k_sweep(standardized_features(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------- approximate and history
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores with sketch-based quintile edges for very large customer bases."""
+    return features.approx_rfm_scores(_clean(spark, data_dir))
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month (exact for small months)."""
+    return explore.approx_monthly_customers(_clean(spark, data_dir))
+
+
+def rfm_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM values and quintile scores of every customer as of each month end."""
+    return features.rfm_month_end_snapshots(_clean(spark, data_dir))
+
+
+def leak_free_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn cohort with features from sales before the outcome window only."""
+    clean = _clean(spark, data_dir)
+    as_of = clean.agg(F.date_sub(F.max("date"), churn.OUTCOME_DAYS).alias("ref_date"))
+    feats = features.behaviour_before(clean, read_table(spark, data_dir, "products"), as_of)
+    return (
+        churn.churn_labels(clean)
+        .join(feats, on="customer_id", how="left")
+        .select(
+            "customer_id",
+            "frequency",
+            "monetary",
+            "avg_order_value",
+            "online_ratio",
+            "avg_discount_used",
+            "customer_lifetime_days",
+            "category_diversity",
+            "churned",
+        )
+    )

@@ -14,6 +14,7 @@ from storelens.functions import canonical_category
 from storelens.operators import (
     churn,
     cleaning,
+    dbscan,
     drift,
     explore,
     features,
@@ -23,6 +24,7 @@ from storelens.operators import (
     segmentation,
     timeseries,
 )
+from storelens.session import checkpoint_root
 from storelens.sources import read_table
 
 
@@ -410,3 +412,71 @@ def leak_free_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
             "churned",
         )
     )
+
+
+# ----------------------------------------------------------------------------- churn models
+
+
+def _churn_training(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    feats = _features(spark, data_dir)
+    split = churn.stratified_split(churn.churn_labels(_clean(spark, data_dir)))
+    return churn.churn_training_table(feats, split, columns)
+
+
+def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-weighted boosted trees (200 x depth 4, rate 0.05, subsample 0.8): importances and AUC."""
+    checkpoint_root(spark)
+    training = _churn_training(spark, data_dir, churn.MODEL_FEATURES).persist()
+    model = churn.fit_churn_model(training)
+    importances = model.stages[-1].featureImportances.toArray().tolist()
+    test = churn.score(model, training.where(F.col("split") == "test")).join(
+        training.select("customer_id", "churned"), on="customer_id"
+    )
+    auc = churn.roc_auc(test.withColumnRenamed("churn_probability", "score")).first()["auc"]
+    rows = [(f, float(v), auc) for f, v in zip(churn.MODEL_FEATURES, importances)]
+    training.unpersist()
+    return spark.createDataFrame(rows, "feature string, importance double, test_auc double")
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean test-AUC drop when each churn feature is shuffled: ten repeats, top twelve."""
+    checkpoint_root(spark)
+    training = _churn_training(spark, data_dir, churn.MODEL_FEATURES).persist()
+    model = churn.fit_churn_model(training)
+    test = training.where(F.col("split") == "test")
+    return churn.permutation_importance(model, test)
+
+
+def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC of a leaky feature set (recency, R, rfm_total) against the production set."""
+    checkpoint_root(spark)
+    columns = sorted(set(churn.MODEL_FEATURES) | set(churn.LEAKY_FEATURES))
+    training = _churn_training(spark, data_dir, columns).persist()
+    rows = []
+    for name, cols, params in (
+        ("leaky", churn.LEAKY_FEATURES, dict(rate=0.1, subsample=1.0)),
+        ("production", churn.MODEL_FEATURES, dict(rate=0.05, subsample=0.8)),
+    ):
+        model = churn.fit_churn_model(training, cols, **params)
+        test = churn.score(model, training.where(F.col("split") == "test"), cols).join(
+            training.select("customer_id", "churned"), on="customer_id"
+        )
+        auc = churn.roc_auc(test.withColumnRenamed("churn_probability", "score")).first()["auc"]
+        rows.append((name, len(cols), ", ".join(cols), auc))
+    training.unpersist()
+    return spark.createDataFrame(rows, "feature_set string, n_features int, features string, test_auc double")
+
+
+# ----------------------------------------------------------------------------- density clustering
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DBSCAN (eps 0.5, min_samples 5) on the standardised segmentation features."""
+    checkpoint_root(spark)
+    return dbscan.dbscan(standardized_features(spark, data_dir), segmentation.SEGMENT_FEATURES, eps=0.5)
+
+
+def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster count and noise share of DBSCAN for eps 0.5, 1.0, 1.5 and 2.0."""
+    checkpoint_root(spark)
+    return dbscan.eps_sweep(standardized_features(spark, data_dir), segmentation.SEGMENT_FEATURES)

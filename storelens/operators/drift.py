@@ -138,7 +138,7 @@ def drift_table(
 def to_long(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), prefix: str = "") -> DataFrame:
     """``(ids..., feature, value)`` rows for the given numeric columns."""
     wide = df.select(*ids, *[F.col(c).cast("double").alias(f"{prefix}{c}") for c in columns])
-    return wide.unpivot(list(ids), [f"{prefix}{c}" for c in columns], "feature", "value")
+    return wide.unpivot(list(ids), [F.col(f"`{prefix}{c}`") for c in columns], "feature", "value")
 
 
 SALES_DRIFT_COLUMNS = ["revenue", "quantity", "discount"]

@@ -3,20 +3,21 @@ cluster profiles, segment names and segment reports.
 
 Standardisation broadcasts one row of means and population deviations.  The
 silhouette is measured on a fixed, seeded sample (pairwise distances inside a
-bounded sample only).  k-means uses MLlib on a persisted feature frame; the
-restarts of a sweep run as concurrent Spark jobs.
+bounded sample only).  k-means runs as batched Lloyd iterations: all
+fits of a k sweep share their data passes (see ``kmeans``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import round_half_even, seeded_order_key
+from storelens.operators import kmeans
 from storelens.operators.ranking import global_row_number
+from storelens.session import cut_lineage
 
 SEGMENT_FEATURES = ["recency", "frequency", "monetary", "avg_order_value", "online_ratio", "category_diversity"]
 # Segment names by rank of mean RFM total, best first.
@@ -57,36 +58,42 @@ def silhouette(
     seed: int = 42,
     key: str = "customer_id",
     label: str = "cluster",
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Mean silhouette (Euclidean) on a seeded sample: ``silhouette, sample_size, clusters``.
+    """Mean silhouette (Euclidean) on a seeded sample: ``groups..., silhouette, sample_size, clusters``.
 
-    Pairwise distances are computed only inside the bounded sample.  A point alone in its
-    cluster scores 0; fewer than two clusters give NULL.
+    ``labels`` may hold several labelings (one per value of ``groups``, e.g. per k); all
+    are scored on the same sample.  Pairwise distances are computed only inside the
+    bounded sample.  A point alone in its cluster scores 0; fewer than two clusters give
+    NULL.
     """
-    pts = seeded_sample(points.join(labels.select(key, label), on=key, how="inner"), sample, seed, key)
+    groups = list(groups)
+    pts = seeded_sample(points.join(labels.select(key).distinct(), on=key, how="left_semi"), sample, seed, key)
     a = pts.alias("a")
     b = pts.alias("b")
-    pairs = a.join(b, F.col(f"a.{key}") != F.col(f"b.{key}")).select(
-        F.col(f"a.{key}").alias("_id"),
-        F.col(f"a.{label}").alias("_own"),
-        F.col(f"b.{label}").alias("_other"),
-        _distance(columns).alias("_d"),
+    dist = a.join(b, F.col(f"a.{key}") != F.col(f"b.{key}")).select(
+        F.col(f"a.{key}").alias("_id"), F.col(f"b.{key}").alias("_other_id"), _distance(columns).alias("_d")
     )
-    mean_d = pairs.groupBy("_id", "_own", "_other").agg(F.avg("_d").alias("_m"))
-    per_point = mean_d.groupBy("_id", "_own").agg(
+    lab = labels.select(*groups, key, label)
+    la = lab.select(*groups, F.col(key).alias("_id"), F.col(label).alias("_own"))
+    lb = lab.select(*groups, F.col(key).alias("_other_id"), F.col(label).alias("_other"))
+    pairs = dist.join(la, on="_id", how="inner").join(lb, on=[*groups, "_other_id"], how="inner")
+    mean_d = pairs.groupBy(*groups, "_id", "_own", "_other").agg(F.avg("_d").alias("_m"))
+    per_point = mean_d.groupBy(*groups, "_id", "_own").agg(
         F.max(F.when(F.col("_own") == F.col("_other"), F.col("_m"))).alias("_a"),
         F.min(F.when(F.col("_own") != F.col("_other"), F.col("_m"))).alias("_b"),
     )
-    everyone = pts.select(F.col(key).alias("_id"), F.col(label).alias("_own"))
+    everyone = pts.select(F.col(key).alias("_id")).join(la, on="_id", how="inner")
     s = F.when(F.col("_a").isNull() | F.col("_b").isNull(), F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(F.col("_b") - F.col("_a"), F.greatest("_a", "_b")), F.lit(0.0))
     )
-    scored = everyone.join(per_point.drop("_own"), on="_id", how="left").withColumn("_s", s)
-    return scored.agg(
+    scored = everyone.join(per_point.drop("_own"), on=[*groups, "_id"], how="left").withColumn("_s", s)
+    return scored.groupBy(*groups).agg(
         F.avg("_s").alias("_mean"),
         F.count(F.lit(1)).alias("sample_size"),
         F.count_distinct("_own").alias("clusters"),
     ).select(
+        *groups,
         F.when(F.col("clusters") >= 2, F.col("_mean")).alias("silhouette"),
         "sample_size",
         "clusters",
@@ -126,7 +133,8 @@ def segment_names(features: DataFrame, label: str = "cluster") -> DataFrame:
 def segment_report(features: DataFrame, names: DataFrame, label: str = "cluster") -> DataFrame:
     """Per segment: customers, revenue and mean recency, frequency, spend, RFM total (1 dp)."""
     return (
-        features.join(F.broadcast(names.select(label, "segment")), on=label, how="inner")
+        features.drop("segment")
+        .join(F.broadcast(names.select(label, "segment")), on=label, how="inner")
         .groupBy("segment")
         .agg(
             F.count(F.lit(1)).alias("customers"),
@@ -139,65 +147,44 @@ def segment_report(features: DataFrame, names: DataFrame, label: str = "cluster"
     )
 
 
-def _assemble(points: DataFrame, columns: Sequence[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
-
-
-def kmeans(
+def k_sweep(
     points: DataFrame,
-    k: int,
+    ks: Sequence[int] = range(2, 10),
     columns: Sequence[str] = tuple(SEGMENT_FEATURES),
     restarts: int = 10,
     seed: int = 42,
-    parallelism: int = 4,
-):
-    """Best of ``restarts`` k-means fits by inertia (within-cluster sum of squares).
+    sample: int = 500,
+    key: str = "customer_id",
+) -> tuple[DataFrame, DataFrame]:
+    """Inertia and sample silhouette per k (best of ``restarts`` fits each).
 
-    Returns ``(model, inertia)``.  Restarts are independent Spark jobs and run concurrently.
+    Returns ``(sweep, models)``: sweep rows ``k, inertia, silhouette, best`` (``best`` marks
+    the first k with the highest silhouette) and the chosen centres per k.  All fits of
+    the sweep share their data passes (:mod:`storelens.operators.kmeans`).
     """
-    from pyspark.ml.clustering import KMeans
-
-    data = _assemble(points, columns).select("features").persist()
-    try:
-
-        def fit(i: int):
-            model = KMeans(k=k, seed=seed + i, maxIter=300, tol=1e-4, initMode="k-means||").fit(data)
-            return model, model.summary.trainingCost
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fits = list(pool.map(fit, range(restarts)))
-    finally:
-        data.unpersist()
-    return min(fits, key=lambda mc: mc[1])
-
-
-def assign_clusters(model, points: DataFrame, columns: Sequence[str] = tuple(SEGMENT_FEATURES), key: str = "customer_id") -> DataFrame:
-    return model.transform(_assemble(points, columns)).select(key, F.col("prediction").cast("int").alias("cluster"))
+    spark = points.sparkSession
+    pts = cut_lineage(kmeans.as_points(points, columns, key))
+    models = kmeans.fit_many(pts, list(ks), restarts, seed)
+    models = spark.createDataFrame(models.collect(), models.schema)
+    labels = kmeans.assign(pts, models).withColumnRenamed("_id", key)
+    sil = silhouette(points, labels, columns, sample, seed, key, groups=["k"])
+    sweep = models.select("k", "inertia").join(sil.select("k", "silhouette"), on="k", how="left")
+    w = Window.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k"))
+    return sweep.withColumn("best", F.row_number().over(w) == 1).orderBy("k"), models
 
 
-def k_sweep(
+def segment(
     points: DataFrame,
     ks: Sequence[int] = range(2, 10),
     columns: Sequence[str] = tuple(SEGMENT_FEATURES),
     restarts: int = 10,
     seed: int = 42,
-    sample: int = 500,
     key: str = "customer_id",
-) -> DataFrame:
-    """Inertia and sample silhouette per k; ``best`` marks the first k with the top silhouette."""
-    spark = points.sparkSession
-    pts = points.persist()
-    rows = []
-    try:
-        for k in ks:
-            model, inertia = kmeans(pts, k, columns, restarts, seed)
-            labels = assign_clusters(model, pts, columns, key)
-            sil = silhouette(pts, labels, columns, sample, seed, key).first()["silhouette"]
-            rows.append((int(k), float(inertia), None if sil is None else float(sil)))
-    finally:
-        pts.unpersist()
-    out = spark.createDataFrame(rows, "k int, inertia double, silhouette double")
-    w = Window.orderBy(F.col("silhouette").desc_nulls_last(), F.col("k"))
-    return out.withColumn("best", F.row_number().over(w) == 1)
+) -> tuple[DataFrame, DataFrame]:
+    """Choose k by silhouette and label every customer: ``(labels, sweep)``."""
+    sweep, models = k_sweep(points, ks, columns, restarts, seed, key=key)
+    best = sweep.where("best").select("k")
+    chosen = models.join(best, on="k", how="inner")
+    pts = kmeans.as_points(points, columns, key)
+    labels = kmeans.assign(pts, chosen).select(F.col("_id").alias(key), "cluster")
+    return labels, sweep

@@ -24,7 +24,7 @@ from storelens.operators import (
     segmentation,
     timeseries,
 )
-from storelens.session import checkpoint_root
+from storelens.session import checkpoint_root, cut_lineage
 from storelens.sources import read_table
 
 
@@ -276,7 +276,8 @@ def monthly_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of customer recency, frequency and monetary between two seeded halves."""
-    return drift.sample_drift(_features(spark, data_dir))
+    # The feature table feeds two ranked halves and several aggregates: compute it once.
+    return drift.sample_drift(cut_lineage(_features(spark, data_dir)))
 
 
 # ----------------------------------------------------------------------------- churn
@@ -371,7 +372,9 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and sample silhouette of k-means (10 restarts) for k = 2..9."""
-    return segmentation.k_sweep(standardized_features(spark, data_dir))
+    checkpoint_root(spark)
+    sweep, _ = segmentation.k_sweep(standardized_features(spark, data_dir))
+    return sweep
 
 
 # ----------------------------------------------------------------------------- approximate and history

@@ -6,7 +6,7 @@ MLlib fits scans the data ~30 times per fit.  Here all fits share each scan:
 * points carry their features as one ``array<double>``;
 * the current centroids of every fit are a small table (fits x k x dims numbers)
   broadcast to the scan; each point computes, per fit, its nearest centroid with
-  array higher-order functions (no per-centroid rows);
+  unrolled column arithmetic that stays in generated code (no per-centroid rows);
 * per (fit, cluster) sums and counts are aggregated with map-side combining, and
   the few centroid rows return to the driver to seed the next pass.
 
@@ -32,8 +32,42 @@ CENTROIDS = T.StructType(
 )
 
 
-def _dist2(x: Column, c: Column) -> Column:
-    return F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+INF = float("inf")
+
+
+def _flat_centres(fits: DataFrame, dims: int, slots: int) -> DataFrame:
+    """The (small) centre table with one column per centre coordinate, ``c{j}_{i}``.
+
+    Missing slots (fits with fewer centres) are NULL and never win.
+    """
+    cols = [
+        F.when(F.size("cents") > j, F.col("cents")[j][i]).alias(f"c{j}_{i}") for j in range(slots) for i in range(dims)
+    ]
+    return fits.select(*[c for c in fits.columns if c != "cents"], *cols)
+
+
+def _with_nearest(df: DataFrame, dims: int, slots: int) -> DataFrame:
+    """Add ``_min`` (squared distance to the nearest centre) and ``cluster`` (its slot).
+
+    Plain column arithmetic in two projections: per-slot distances first, then the
+    minimum and its lowest index, so generated code stays small.
+    """
+    xs = [F.col("x")[i].alias(f"_x{i}") for i in range(dims)]
+    base = df.select("*", *xs)
+    dist_cols = []
+    for j in range(slots):
+        d = None
+        for i in range(dims):
+            diff = F.col(f"_x{i}") - F.col(f"c{j}_{i}")
+            d = diff * diff if d is None else d + diff * diff
+        dist_cols.append(F.coalesce(d, F.lit(INF)).alias(f"_d{j}"))
+    with_d = base.select("*", *dist_cols)
+    best = F.least(*[F.col(f"_d{j}") for j in range(slots)]) if slots > 1 else F.col("_d0")
+    with_min = with_d.withColumn("_min", best)
+    idx = F.coalesce(*[F.when(F.col(f"_d{j}") == F.col("_min"), F.lit(j)) for j in range(slots)])
+    drop = [f"_x{i}" for i in range(dims)] + [f"_d{j}" for j in range(slots)]
+    drop += [f"c{j}_{i}" for j in range(slots) for i in range(dims)]
+    return with_min.withColumn("cluster", idx.cast("int")).drop(*drop)
 
 
 def _uniform(seed: int, *parts: Column) -> Column:
@@ -62,12 +96,12 @@ def seed_kmeans_pp(points: DataFrame, ks: Sequence[int], restarts: int, seed: in
         growing = {g: c for g, c in fits.items() if g[0] > step}
         if not growing:
             break
-        cur = _fits_df(spark, growing)
-        d2 = F.array_min(F.transform("cents", lambda c: _dist2(F.col("x"), c)))
-        race = -F.log(_uniform(seed + step, "k", "restart", "_id")) / d2
+        dims = len(next(iter(growing.values()))[0])
+        cur = _flat_centres(_fits_df(spark, growing), dims, step)
+        race = -F.log(_uniform(seed + step, "k", "restart", "_id")) / F.col("_d2")
         picks = (
-            points.crossJoin(F.broadcast(cur))
-            .withColumn("_d2", d2)
+            _with_nearest(points.crossJoin(F.broadcast(cur)), dims, step)
+            .withColumnRenamed("_min", "_d2")
             .where(F.col("_d2") > 0)
             .groupBy("k", "restart")
             .agg(F.min_by("x", race).alias("c"))
@@ -83,20 +117,10 @@ def seed_kmeans_pp(points: DataFrame, ks: Sequence[int], restarts: int, seed: in
 def lloyd_step(points: DataFrame, fits: dict) -> dict:
     """One assignment + update pass for all fits: new centres, inertia and shift per fit."""
     spark = points.sparkSession
-    cur = _fits_df(spark, fits)
     dims = len(next(iter(fits.values()))[0])
-    dists = F.transform("cents", lambda c: _dist2(F.col("x"), c))
-    assigned = (
-        points.crossJoin(F.broadcast(cur))
-        .withColumn("_d", dists)
-        .select(
-            "k",
-            "restart",
-            "x",
-            F.array_min("_d").alias("_min"),
-            (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("cluster"),
-        )
-    )
+    slots = max(len(c) for c in fits.values())
+    cur = _flat_centres(_fits_df(spark, fits), dims, slots)
+    assigned = _with_nearest(points.crossJoin(F.broadcast(cur)), dims, slots)
     stats = (
         assigned.groupBy("k", "restart", "cluster")
         .agg(
@@ -125,6 +149,7 @@ def fit_many(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-4,
+    rows_per_partition: int = 1_000_000,
 ) -> DataFrame:
     """Best of ``restarts`` fits per k by inertia: ``k, inertia, cents, iterations``.
 
@@ -134,7 +159,11 @@ def fit_many(
     """
     spark = points.sparkSession
     dims = points.select(F.size("x").alias("d")).first()["d"]
-    var = points.agg(*[F.var_pop(F.col("x")[i]).alias(f"v{i}") for i in range(dims)]).first()
+    var = points.agg(
+        F.count(F.lit(1)).alias("n"), *[F.var_pop(F.col("x")[i]).alias(f"v{i}") for i in range(dims)]
+    ).first()
+    # Every pass scans all points: keep them cached, in partitions of about a million rows.
+    points = points.repartition(max(1, -(-var["n"] // rows_per_partition))).persist()
     threshold = tol * (sum(var[f"v{i}"] or 0.0 for i in range(dims)) / dims)
     fits = seed_kmeans_pp(points, ks, restarts, seed)
     active = dict(fits)
@@ -159,6 +188,7 @@ def fit_many(
     for (k, r), value in sorted(inertia.items()):
         if k not in best or value < best[k][0] - 1e-12:
             best[k] = (value, fits[(k, r)], iterations[(k, r)])
+    points.unpersist()
     rows = [(int(k), float(v[0]), v[1], int(v[2])) for k, v in sorted(best.items())]
     return spark.createDataFrame(
         rows, "k int, inertia double, cents array<array<double>>, iterations int"
@@ -167,12 +197,9 @@ def fit_many(
 
 def assign(points: DataFrame, models: DataFrame, key: str = "_id") -> DataFrame:
     """``k, key, cluster`` for every point and every model (nearest centre, ties to the lowest)."""
-    dists = F.transform("cents", lambda c: _dist2(F.col("x"), c))
-    return (
-        points.crossJoin(F.broadcast(models.select("k", "cents")))
-        .withColumn("_d", dists)
-        .select("k", key, (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("cluster"))
-    )
+    shape = models.select(F.max(F.size("cents")).alias("s"), F.max(F.size(F.col("cents")[0])).alias("d")).first()
+    cur = _flat_centres(models.select("k", "cents"), shape["d"], shape["s"])
+    return _with_nearest(points.crossJoin(F.broadcast(cur)), shape["d"], shape["s"]).select("k", key, "cluster")
 
 
 def as_points(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:

@@ -1,15 +1,14 @@
 """Streaming jobs over a landing folder of purchase deliveries.
 
-* daily revenue: per-transaction state -> delta rows (exactly-once file sink)
-  -> streaming sum per date -> published totals snapshots;
-* customer RFM state: the same deltas summed per (customer, date), from which
-  first/last purchase dates, purchase count and spend follow;
-* quality counts: rule-breaking rows per load day, a plain streaming aggregate.
+* daily revenue and customer RFM state: each micro-batch is merged into a
+  per-transaction ledger (``TransactionLedger``) with Spark joins; corrections
+  retract the replaced version's contribution, so totals stay exact;
+* quality counts: rule-breaking rows per load day, a streaming aggregate.
 
 Every streaming query keeps its own checkpoint, so a stopped job restarts
-where it left off.  Aggregates publish each micro-batch's complete result as a
-new snapshot folder plus an appended commit record; readers take the newest
-committed snapshot, so a stop never leaves a half-written table.
+where it left off.  Results are published as new snapshot folders plus an
+appended commit record; readers take the newest committed snapshot, so a stop
+never leaves a half-written table.
 """
 
 from __future__ import annotations
@@ -25,13 +24,7 @@ from storelens.operators.cleaning import DATE_FROM, DATE_TO
 from storelens.session import fresh_work_path
 from storelens.sources import read_table
 from storelens.sources.landing import land_by_load_day, read_landed_stream
-from storelens.streaming.transactions import (
-    DELTA_SCHEMA,
-    counts_when_revenue_positive,
-    make_clean_rule,
-    money,
-    transaction_deltas,
-)
+from storelens.streaming.transactions import TransactionLedger, clean_rule, revenue_positive
 
 SNAPSHOT_LOG = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("snapshot", T.StringType())]
@@ -66,55 +59,25 @@ def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(rows[0]["snapshot"])
 
 
-def run_deltas(spark: SparkSession, landing: str, deltas: str, checkpoint: str, rule, files_per_trigger: int = 1000) -> None:
-    """Process everything landed so far into the delta table (exactly-once file sink)."""
-    stream = read_landed_stream(spark, landing, files_per_trigger)
+def run_stream(source: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
+    """Process everything available now through ``writer`` (foreachBatch), then stop."""
     query = (
-        transaction_deltas(stream, rule)
-        .writeStream.format("parquet")
-        .option("path", deltas)
+        source.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(writer)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def run_aggregate(spark: SparkSession, source: DataFrame, out: str, checkpoint: str) -> None:
-    query = (
-        source.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish_snapshots(out))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-DAILY_SCHEMA = T.StructType(
-    [T.StructField("date", T.DateType()), T.StructField("cents", T.LongType()), T.StructField("transactions", T.LongType())]
-)
-
-
 def daily_revenue_stream(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
-    """Run (or resume) the daily revenue pipeline under ``work``; returns the published totals."""
-    run_deltas(spark, landing, f"{work}/deltas", f"{work}/_checkpoints/deltas", counts_when_revenue_positive, files_per_trigger)
-    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{work}/deltas")
-    totals = deltas.groupBy("date").agg(F.sum("cents").alias("cents"), F.sum("txn").cast("long").alias("transactions"))
-    run_aggregate(spark, totals, f"{work}/daily_totals", f"{work}/_checkpoints/daily_totals")
-    latest = latest_snapshot(spark, f"{work}/daily_totals", DAILY_SCHEMA)
-    return latest.where(F.col("transactions") > 0).select("date", money("cents").alias("revenue"), "transactions")
-
-
-CUSTOMER_DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+    """Run (or resume) the daily revenue ledger under ``work``; returns the current totals."""
+    ledger = TransactionLedger(spark, f"{work}/ledger", revenue_positive(), ["date"])
+    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/_checkpoints/ledger")
+    return ledger.output().select(
+        "date", (F.col("cents").cast("double") / 100.0).alias("revenue"), F.col("rows").alias("transactions")
+    )
 
 
 def customer_rfm_stream(
@@ -125,27 +88,17 @@ def customer_rfm_stream(
     date_to: dt.date = DATE_TO,
     files_per_trigger: int = 1000,
 ) -> DataFrame:
-    """Run (or resume) the customer state pipeline; returns first/last date, count and spend."""
-    rule = make_clean_rule(date_from, date_to, need_customer=True)
-    run_deltas(spark, landing, f"{work}/deltas", f"{work}/_checkpoints/deltas", rule, files_per_trigger)
-    deltas = spark.readStream.schema(DELTA_SCHEMA).parquet(f"{work}/deltas")
-    per_day = deltas.groupBy("customer_id", "date").agg(
-        F.sum("cents").alias("cents"), F.sum("txn").cast("long").alias("rows")
-    )
-    run_aggregate(spark, per_day, f"{work}/customer_days", f"{work}/_checkpoints/customer_days")
-    state = latest_snapshot(spark, f"{work}/customer_days", CUSTOMER_DAY_SCHEMA).where(F.col("rows") > 0)
-    return state.groupBy("customer_id").agg(
+    """Run (or resume) the customer ledger; returns first/last date, purchase count and spend."""
+    ledger = TransactionLedger(spark, f"{work}/ledger", clean_rule(date_from, date_to), ["customer_id", "date"])
+    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/_checkpoints/ledger")
+    return ledger.output().groupBy("customer_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("rows").cast("long").alias("frequency"),
-        money_sum_cents("cents").alias("monetary"),
+        (F.sum("cents").cast("double") / 100.0).alias("monetary"),
     )
 
 
-def money_sum_cents(c: str):
-    return F.sum(c).cast("double") / 100.0
-
-
 QUALITY_SCHEMA = T.StructType(
     [
         T.StructField("load_day", T.DateType()),
@@ -176,7 +129,7 @@ def quality_counts(stream: DataFrame, date_from: dt.date = DATE_FROM, date_to: d
 
 def quality_stream(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
     counts = quality_counts(read_landed_stream(spark, landing, files_per_trigger))
-    run_aggregate(spark, counts, f"{work}/quality_counts", f"{work}/_checkpoints/quality_counts")
+    run_stream(counts, publish_snapshots(f"{work}/quality_counts"), f"{work}/_checkpoints/quality_counts", "complete")
     return latest_snapshot(spark, f"{work}/quality_counts", QUALITY_SCHEMA)
 
 

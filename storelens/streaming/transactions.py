@@ -1,113 +1,165 @@
-"""Stateful de-duplication of a purchase stream, per transaction_id.
-
-Each transaction's state holds its current version (latest ``loaded_at``).  A
-later version replaces it and emits two delta rows: a retraction of the old
-contribution (if it counted) and the new contribution (if it counts).  Exact
-copies and older versions emit nothing.  Revenue travels as integer cents, so
-summing deltas is exact and independent of micro-batch boundaries.
-
-Downstream aggregations simply sum deltas, which makes every result
-independent of batch sizes, arrival order and restarts (the file sink and the
-state store are exactly-once with the query checkpoint).
+"""Stateful de-duplication of a purchase stream, per transaction_id, as a
+vectorised merge in each micro-batch.
+
+State is a table with one row per transaction: its current version (latest
+``loaded_at``), the contribution that version makes (date, customer, cents)
+and whether it counts.  Each micro-batch (``foreachBatch``):
+
+1. keeps the latest version per transaction inside the batch;
+2. joins it to the state on transaction_id; a version newer than the stored one
+   retracts the stored contribution (if it counted) and adds its own (if it
+   counts); exact copies and older versions change nothing;
+3. writes the new state and the updated aggregate as new snapshot folders and
+   appends one commit record ``(batch_id, state, output)``.
+
+A replayed batch whose commit record exists is skipped, and uncommitted
+snapshot folders are ignored, so restarts neither lose nor double count.  Revenue
+travels as integer cents: sums are exact whatever the batch boundaries.  All of
+it runs as Spark joins and aggregates; no per-row Python.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-DELTA_SCHEMA = T.StructType(
+from storelens.operators.cleaning import latest_per_key
+
+STATE_SCHEMA = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
         T.StructField("customer_id", T.StringType()),
         T.StructField("date", T.DateType()),
         T.StructField("cents", T.LongType()),
-        T.StructField("txn", T.IntegerType()),
+        T.StructField("counted", T.BooleanType()),
     ]
 )
 
-STATE_SCHEMA = T.StructType(
+COMMITS = T.StructType(
     [
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("counted", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("output", T.StringType()),
     ]
 )
 
 
-def counts_when_revenue_positive(row) -> bool:
-    """Daily-revenue rule: revenue present and > 0 and quantity > 0 (any date)."""
-    return (
-        row["revenue"] is not None
-        and not pd.isna(row["revenue"])
-        and row["revenue"] > 0
-        and row["quantity"] is not None
-        and not pd.isna(row["quantity"])
-        and row["quantity"] > 0
-    )
+def revenue_positive() -> Column:
+    """Daily-revenue rule: revenue > 0 and quantity > 0 (NULL fails), any date."""
+    return F.coalesce((F.col("revenue") > 0) & (F.col("quantity") > 0), F.lit(False))
 
 
-def make_clean_rule(date_from: dt.date, date_to: dt.date, need_customer: bool = True):
+def clean_rule(date_from: dt.date, date_to: dt.date, need_customer: bool = True) -> Column:
     """Clean-row rule: revenue > 0, quantity > 0, date in range (and a customer id)."""
-
-    def rule(row) -> bool:
-        if not counts_when_revenue_positive(row):
-            return False
-        d = row["date"]
-        if d is None or pd.isna(d):
-            return False
-        d = pd.Timestamp(d).date()
-        if not (date_from <= d <= date_to):
-            return False
-        return not need_customer or (row["customer_id"] is not None and not pd.isna(row["customer_id"]))
-
-    return rule
-
-
-def _make_update(rule):
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        best = rows.loc[rows["loaded_at"].idxmax()]
-        best_ts = pd.Timestamp(best["loaded_at"])
-        out = []
-        if state.exists:
-            old_ts, old_cust, old_date, old_cents, old_counted = state.get
-            if best_ts <= pd.Timestamp(old_ts):
-                return
-            if old_counted:
-                out.append((key[0], old_cust, old_date, -int(old_cents), -1))
-        counted = bool(rule(best))
-        cents = int(round(float(best["revenue"]) * 100)) if counted else 0
-        cust = None if pd.isna(best["customer_id"]) else best["customer_id"]
-        day = None if pd.isna(best["date"]) else pd.Timestamp(best["date"]).date()
-        if counted:
-            out.append((key[0], cust, day, cents, 1))
-        state.update((best_ts.to_pydatetime(), cust, day, cents, counted))
-        if out:
-            yield pd.DataFrame(out, columns=DELTA_SCHEMA.names)
-
-    return update
-
-
-def transaction_deltas(stream: DataFrame, rule) -> DataFrame:
-    """Delta rows (customer_id, date, cents, txn) of current transaction versions."""
-    cols = stream.select("transaction_id", "customer_id", "date", "quantity", "revenue", "loaded_at")
-    return cols.groupBy("transaction_id").applyInPandasWithState(
-        _make_update(rule),
-        DELTA_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def money(cents_col: str = "cents"):
-    return F.col(cents_col).cast("double") / 100.0
+    rule = revenue_positive() & F.coalesce(F.col("date").between(F.lit(date_from), F.lit(date_to)), F.lit(False))
+    return rule & F.col("customer_id").isNotNull() if need_customer else rule
+
+
+class TransactionLedger:
+    """Current version per transaction plus an aggregate of the counted contributions.
+
+    ``keys`` are the aggregate's grouping columns among (customer_id, date); the
+    aggregate holds ``cents`` and ``rows`` per key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rule: Column, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.rule = rule
+        self.keys = list(keys)
+        fields = {f.name: f for f in STATE_SCHEMA.fields}
+        self.output_schema = T.StructType(
+            [fields[k] for k in self.keys]
+            + [T.StructField("cents", T.LongType()), T.StructField("rows", T.LongType())]
+        )
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+
+    def last(self):
+        log = self._commits()
+        if log is None:
+            return None
+        rows = log.orderBy(F.desc("batch_id")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def committed(self, batch_id: int) -> bool:
+        log = self._commits()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def state(self) -> DataFrame:
+        last = self.last()
+        if last is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(last["state"])
+
+    def output(self) -> DataFrame:
+        last = self.last()
+        if last is None:
+            return self.spark.createDataFrame([], self.output_schema)
+        return self.spark.read.schema(self.output_schema).parquet(last["output"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch (idempotent per ``batch_id``)."""
+        if self.committed(batch_id):
+            return
+        incoming = latest_per_key(
+            batch.select(
+                "transaction_id",
+                "loaded_at",
+                "customer_id",
+                "date",
+                F.round(F.col("revenue") * 100).cast("long").alias("cents"),
+                self.rule.alias("counted"),
+            ),
+            "transaction_id",
+            "loaded_at",
+        )
+        old = self.state()
+        joined = incoming.alias("n").join(old.alias("o"), on="transaction_id", how="left")
+        newer = F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
+        changed = joined.where(newer).persist()
+        try:
+            retract = changed.where(F.col("o.counted")).select(
+                *[F.col(f"o.{k}").alias(k) for k in self.keys],
+                (-F.col("o.cents")).alias("cents"),
+                F.lit(-1).cast("long").alias("rows"),
+            )
+            add = changed.where(F.col("n.counted")).select(
+                *[F.col(f"n.{k}").alias(k) for k in self.keys],
+                F.col("n.cents").alias("cents"),
+                F.lit(1).cast("long").alias("rows"),
+            )
+            fresh = changed.select("transaction_id", *[F.col(f"n.{c}").alias(c) for c in STATE_SCHEMA.names[1:]])
+            new_state = old.join(fresh.select("transaction_id"), on="transaction_id", how="left_anti").unionByName(fresh)
+            new_output = (
+                self.output()
+                .unionByName(retract)
+                .unionByName(add)
+                .groupBy(*self.keys)
+                .agg(F.sum("cents").alias("cents"), F.sum("rows").cast("long").alias("rows"))
+                .where(F.col("rows") != 0)
+            )
+            tag = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+            state_path, output_path = f"{self.root}/state/batch={tag}", f"{self.root}/output/batch={tag}"
+            new_state.write.mode("errorifexists").parquet(state_path)
+            new_output.write.mode("errorifexists").parquet(output_path)
+        finally:
+            changed.unpersist()
+        self.spark.createDataFrame([(int(batch_id), state_path, output_path)], COMMITS).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.root}/_commits")
+
+    def writer(self) -> Callable[[DataFrame, int], None]:
+        return lambda batch, batch_id: self.apply(batch, batch_id)

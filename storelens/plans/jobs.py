@@ -483,3 +483,21 @@ def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster count and noise share of DBSCAN for eps 0.5, 1.0, 1.5 and 2.0."""
     checkpoint_root(spark)
     return dbscan.eps_sweep(standardized_features(spark, data_dir), segmentation.SEGMENT_FEATURES)
+
+
+# ----------------------------------------------------------------------------- summaries
+
+
+def inventory_what_if_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per what-if plan: products that become critical and the median adjusted days of stock."""
+    return inventory.inventory_what_if_summary(inventory_what_if(spark, data_dir))
+
+
+def drift_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift features per status and how many means rose by more than 5%."""
+    return drift.drift_summary(drift_report(spark, data_dir))
+
+
+def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, mean and peak of the 30-day recursive revenue forecast, with its dates."""
+    return forecast.forecast_summary(recursive_forecast(spark, data_dir))

@@ -57,9 +57,14 @@ RISK_BANDS = [("Low Risk", 0.0, 0.3), ("Medium Risk", 0.3, 0.6), ("High Risk", 0
 
 
 def churn_labels(clean: DataFrame, obs_days: int = OBSERVATION_DAYS, outcome_days: int = OUTCOME_DAYS) -> DataFrame:
-    """Cohort: bought in [D-obs, D-outcome); churned = no purchase in [D-outcome, D]."""
-    ref = clean.agg(F.max("date").alias("_d"))
-    rows = clean.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(ref))
+    """Cohort: bought in [D-obs, D-outcome); churned = no purchase in [D-outcome, D].
+
+    Rows are reduced to distinct (customer, day) pairs first, with partial aggregation,
+    so a hot customer's rows collapse map-side; both flags come from one aggregate.
+    """
+    days = clean.groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("_n"))
+    ref = days.agg(F.max("date").alias("_d"))
+    rows = days.where(F.col("customer_id").isNotNull()).crossJoin(F.broadcast(ref))
     in_obs = (F.col("date") >= F.date_sub("_d", obs_days)) & (F.col("date") < F.date_sub("_d", outcome_days))
     in_outcome = (F.col("date") >= F.date_sub("_d", outcome_days)) & (F.col("date") <= F.col("_d"))
     flags = rows.groupBy("customer_id").agg(

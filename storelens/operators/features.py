@@ -26,11 +26,11 @@ def reference_date(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return clean.groupBy(*keys).agg(F.max("date").alias("ref_date"))
 
 
-def customer_aggregates(clean: DataFrame) -> DataFrame:
-    """One fused aggregate per non-null customer_id over clean rows."""
+def customer_aggregates(clean: DataFrame, keep_null: bool = False) -> DataFrame:
+    """One fused aggregate per customer_id over clean rows (NULL ids dropped unless ``keep_null``)."""
+    rows = clean if keep_null else clean.where(F.col("customer_id").isNotNull())
     return (
-        clean.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        rows.groupBy("customer_id")
         .agg(
             F.max("date").alias("last_date"),
             F.min("date").alias("first_date"),
@@ -49,8 +49,15 @@ def rfm(clean: DataFrame, as_of: DataFrame | None = None, aggregates: DataFrame
     ``as_of`` is a one-row frame with ``ref_date``; by default the latest clean date.
     ``aggregates`` reuses an already built :func:`customer_aggregates` frame.
     """
+    if aggregates is None:
+        # Aggregate once with the NULL-id group kept; the latest clean date is read off the
+        # per-customer aggregate instead of the raw rows.
+        everyone = customer_aggregates(clean, keep_null=True)
+        aggregates = everyone.where(F.col("customer_id").isNotNull())
+        if as_of is None:
+            as_of = everyone.agg(F.max("last_date").alias("ref_date"))
     ref = as_of if as_of is not None else reference_date(clean)
-    agg = (aggregates if aggregates is not None else customer_aggregates(clean)).crossJoin(F.broadcast(ref))
+    agg = aggregates.crossJoin(F.broadcast(ref))
     return agg.select(
         "customer_id",
         (F.datediff("ref_date", "last_date") + 1).cast("int").alias("recency"),
@@ -95,9 +102,9 @@ def score_rfm(rfm_df: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) ->
     ).withColumn("rfm_total", (F.col("R") + F.col("F") + F.col("M")).cast("int"))
 
 
-def rfm_scores(clean: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
+def rfm_scores(clean: DataFrame, aggregates: DataFrame | None = None, as_of: DataFrame | None = None) -> DataFrame:
     """RFM values and quintile scores for every buying customer (orphan ids included)."""
-    base = rfm(clean, aggregates=aggregates)
+    base = rfm(clean, as_of=as_of, aggregates=aggregates)
     return score_rfm(base, rfm_edges(base)).select(
         "customer_id", "recency", "frequency", "monetary", "R", "F", "M", "rfm_score", "rfm_total"
     )
@@ -189,8 +196,10 @@ def customer_features(clean: DataFrame, shoppers_current: DataFrame, products: D
 
     Quintiles are scored over all buying customers before the shopper join.
     """
-    aggregates = customer_aggregates(clean)
-    scores = rfm_scores(clean, aggregates)
+    everyone = customer_aggregates(clean, keep_null=True)
+    aggregates = everyone.where(F.col("customer_id").isNotNull())
+    ref = everyone.agg(F.max("last_date").alias("ref_date"))
+    scores = rfm_scores(clean, aggregates, ref)
     behaviour = customer_behaviour(clean, aggregates)
     diversity = category_diversity(clean, products)
     demo = shoppers_current.select("customer_id", "age", "gender", "region", "loyalty_tier")

@@ -28,13 +28,21 @@ STATUS_HEALTHY = "Healthy"
 
 
 def demand_stats(clean: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
-    """Per product over dates >= latest date - days: annual units, daily demand, quantity std."""
-    ref = clean.agg(F.max("date").alias("_ref"))
-    recent = clean.crossJoin(F.broadcast(ref)).where(F.col("date") >= F.date_sub("_ref", days))
-    return recent.groupBy("product_id").agg(
-        F.sum("quantity").cast("long").alias("annual_units"),
-        F.coalesce(F.stddev_samp("quantity"), F.lit(0.0)).alias("demand_std"),
+    """Per product over dates >= latest date - days: annual units and the sample std of quantity.
+
+    Rows are first reduced to (product, day) partial sums (count, sum and sum of squares
+    of quantity), so a hot product is combined map-side before the shuffle.
+    """
+    q = F.col("quantity").cast("double")
+    per_day = clean.groupBy("product_id", "date").agg(
+        F.count("quantity").alias("_n"), F.sum(q).alias("_s"), F.sum(q * q).alias("_ss")
     )
+    ref = per_day.agg(F.max("date").alias("_ref"))
+    recent = per_day.crossJoin(F.broadcast(ref)).where(F.col("date") >= F.date_sub("_ref", days))
+    totals = recent.groupBy("product_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"))
+    var = (F.col("_ss") - F.col("_s") * F.col("_s") / F.col("_n")) / (F.col("_n") - 1)
+    std = F.when(F.col("_n") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0))
+    return totals.select("product_id", F.col("_s").cast("long").alias("annual_units"), std.alias("demand_std"))
 
 
 def _null_if_any(value: Column, *inputs: Column) -> Column:

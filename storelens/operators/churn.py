@@ -11,13 +11,13 @@ trees (not rows) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import canonical_region, round_half_even, seeded_order_key
 from storelens.operators.ranking import global_row_number, global_running_sum
+from storelens.session import cut_lineage
 
 OBSERVATION_DAYS = 180
 OUTCOME_DAYS = 90
@@ -357,33 +357,44 @@ def permutation_importance(
 ) -> DataFrame:
     """Mean AUC drop when one feature's values are shuffled across test rows.
 
-    Each (feature, repeat) variant re-pairs the feature column by a seeded hash order;
-    all variants are scored in one ``transform`` and their AUCs in one grouped ROC.
+    All (feature, repeat) variants are built at once: every test row gets a position,
+    every variant a seeded hash order of donor rows, and one join on (variant, position)
+    re-pairs the feature column.  One ``transform`` scores all variants and one grouped
+    ROC computes their AUCs.
     """
     from pyspark.ml.functions import vector_to_array
 
-    base_rows = test.select("customer_id", label, *columns).na.fill(0, subset=list(columns))
-    order = global_row_number(base_rows, [F.col("customer_id")], "_pos")
-    variants = []
-    for f in columns:
-        for r in range(repeats):
-            donors = global_row_number(
-                base_rows.select(F.col("customer_id").alias("_donor"), F.col(f).alias("_v")).withColumn(
-                    "_h", seeded_order_key(seed * 1000 + r, F.concat(F.lit(f"{f}:"), F.col("_donor")))
-                ),
-                ["_h", "_donor"],
-                "_pos",
-            ).select("_pos", "_v")
-            variants.append(
-                order.join(donors, on="_pos", how="inner")
-                .withColumn(f, F.col("_v"))
-                .drop("_v", "_pos")
-                .withColumn("feature", F.lit(f))
-                .withColumn("repeat", F.lit(r))
-            )
-    allv = reduce(DataFrame.unionByName, variants)
-    scored = model.transform(allv).select(
-        "feature", "repeat", label, "customer_id", vector_to_array("probability")[1].alias("score")
+    cols = list(columns)
+    base_rows = test.select("customer_id", label, *cols).na.fill(0, subset=cols)
+    spark = test.sparkSession
+    variants = spark.createDataFrame([(f, r) for f in cols for r in range(repeats)], "feature string, repeat int")
+    positioned = global_row_number(base_rows, [F.col("customer_id")], "_pos")
+    tagged = positioned.crossJoin(F.broadcast(variants))
+    value = F.coalesce(*[F.when(F.col("feature") == c, F.col(c).cast("double")) for c in cols])
+    donors = global_row_number(
+        tagged.select(
+            "feature",
+            "repeat",
+            "customer_id",
+            value.alias("_v"),
+            F.md5(F.concat_ws(":", F.lit(str(seed)), "feature", F.col("repeat").cast("string"), "customer_id")).alias("_h"),
+        ),
+        ["_h", "customer_id"],
+        "_pos",
+        keys=["feature", "repeat"],
+    ).select("feature", "repeat", "_pos", "_v")
+    shuffled = tagged.join(donors, on=["feature", "repeat", "_pos"], how="inner").select(
+        "feature",
+        "repeat",
+        "customer_id",
+        label,
+        *[F.when(F.col("feature") == c, F.col("_v").cast(base_rows.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in cols],
+    )
+    # Score every variant once; the grouped ROC below reads the written scores.
+    scored = cut_lineage(
+        model.transform(shuffled).select(
+            "feature", "repeat", label, "customer_id", vector_to_array("probability")[1].alias("score")
+        )
     )
     aucs = roc_auc(scored, label=label, score_col="score", keys=["feature", "repeat"])
     base_scored = model.transform(base_rows).select(label, "customer_id", vector_to_array("probability")[1].alias("score"))
@@ -391,7 +402,10 @@ def permutation_importance(
     drops = (
         aucs.crossJoin(F.broadcast(base_auc))
         .groupBy("feature")
-        .agg(F.avg(F.col("_base") - F.col("auc")).alias("importance_mean"), F.stddev_pop(F.col("_base") - F.col("auc")).alias("importance_std"))
+        .agg(
+            F.avg(F.col("_base") - F.col("auc")).alias("importance_mean"),
+            F.stddev_pop(F.col("_base") - F.col("auc")).alias("importance_std"),
+        )
     )
     w = Window.orderBy(F.col("importance_mean").desc(), F.col("feature"))
     return drops.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

@@ -1,3 +1,3 @@
 """Jobs over a folder of raw tables (``jobs``), incremental merges and ingest
-(``incremental``), end-to-end stages (``pipelines``), the results scorecard and
+(``incremental``), end-to-end stages (``stages``), the results scorecard and
 the reference SQL used to test the jobs."""

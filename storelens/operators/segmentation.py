@@ -68,7 +68,10 @@ def silhouette(
     NULL.
     """
     groups = list(groups)
-    pts = seeded_sample(points.join(labels.select(key).distinct(), on=key, how="left_semi"), sample, seed, key)
+    # The sample is bounded by ``sample`` rows: write it once, every pair below reads it.
+    pts = cut_lineage(
+        seeded_sample(points.join(labels.select(key).distinct(), on=key, how="left_semi"), sample, seed, key)
+    )
     a = pts.alias("a")
     b = pts.alias("b")
     dist = a.join(b, F.col(f"a.{key}") != F.col(f"b.{key}")).select(

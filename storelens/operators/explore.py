@@ -90,12 +90,13 @@ def histogram(df: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) ->
     """Equal-width histogram from min to max: bins left-closed, the last closed.
 
     One row per (key,) bin 1..bins with lower, upper and count; all values equal put every
-    value in bin 1 with width 0.  Only min and max are broadcast, never the values.
+    value in bin 1 with width 0.  Only min and max are joined back, never the values; the
+    single global row is broadcast, per-key bounds are sized at run time.
     """
     keys = list(keys)
     x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     bounds = x.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    tagged = x.join(F.broadcast(bounds), on=keys, how="inner") if keys else x.crossJoin(F.broadcast(bounds))
+    tagged = x.join(bounds, on=keys, how="inner") if keys else x.crossJoin(F.broadcast(bounds))
     width = F.col("_hi") - F.col("_lo")
     bin_expr = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col("_x") - F.col("_lo")) * F.lit(bins) / width) + 1, F.lit(bins))

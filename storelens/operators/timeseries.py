@@ -123,7 +123,8 @@ def time_split(features: DataFrame, holdout_days: int = 60, keys: Sequence[str]
     """split = 'train' for date <= latest date - holdout_days (per key), else 'test'."""
     keys = list(keys)
     last = features.groupBy(*keys).agg(F.max("date").alias("_last"))
-    joined = features.join(F.broadcast(last), on=keys, how="inner") if keys else features.crossJoin(F.broadcast(last))
+    # One row per series: broadcast only the single global row; keyed tables are sized at run time.
+    joined = features.join(last, on=keys, how="inner") if keys else features.crossJoin(F.broadcast(last))
     return joined.withColumn(
         "split",
         F.when(F.col("date") <= F.date_sub("_last", holdout_days), F.lit("train")).otherwise(F.lit("test")),

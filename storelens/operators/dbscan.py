@@ -128,6 +128,8 @@ def eps_sweep(
     key: str = "customer_id",
 ) -> DataFrame:
     """Clusters (noise excluded) and noise share per eps."""
+    # Every radius reads the same points: compute them once.
+    points = cut_lineage(points.select(key, *columns))
     parts = []
     for eps in eps_values:
         labels = dbscan(points, columns, eps, min_samples, key)

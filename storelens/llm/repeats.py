@@ -139,7 +139,7 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     property of the window.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
-    phrases = stored(_elected_phrases(keyed, window), "phrases")
+    phrases = _elected_phrases(keyed, window)  # read twice; quick to find, large to keep
     recurring = phrases.groupBy("phrase").count().where("count > 1").select("phrase")
     listed = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     near = keyed.join(listed, "key").select("key", "text", "phrases")

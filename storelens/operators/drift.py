@@ -44,7 +44,7 @@ def baseline_edges(baseline: DataFrame, approximate: bool = False, accuracy: int
             F.percentile_approx(F.col("value").cast("double"), DECILES, accuracy).alias("edges")
         )
     else:
-        edges = quantile_array(baseline, "value", DECILES, keys=["feature"], accuracy=accuracy)
+        edges = quantile_array(baseline, "value", DECILES, keys=["feature"])
     return edges.select("feature", F.array_distinct(F.array_sort("edges")).alias("edges"))
 
 

@@ -66,7 +66,7 @@ def rfm(clean: DataFrame, as_of: DataFrame | None = None, aggregates: DataFrame
     )
 
 
-def rfm_edges(rfm_df: DataFrame, keys: Sequence[str] = (), accuracy: int = 100_000) -> DataFrame:
+def rfm_edges(rfm_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact quintile edges of recency, frequency and monetary (per key), as arrays."""
     keys = list(keys)
     long = rfm_df.select(
@@ -75,7 +75,7 @@ def rfm_edges(rfm_df: DataFrame, keys: Sequence[str] = (), accuracy: int = 100_0
         F.col("frequency").cast("double").alias("frequency"),
         F.col("monetary").cast("double").alias("monetary"),
     ).unpivot(keys, ["recency", "frequency", "monetary"], "measure", "value")
-    edges = quantile_array(long, "value", QUINTILES, keys=[*keys, "measure"], accuracy=accuracy)
+    edges = quantile_array(long, "value", QUINTILES, keys=[*keys, "measure"])
     def pick(measure: str):
         return F.max(F.when(F.col("measure") == measure, F.col("edges")))
 

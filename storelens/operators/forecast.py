@@ -8,18 +8,17 @@ Scaling runs along the series keys (``keys=()`` is the single global series,
   standardised features and their products with y, are plain grouped
   aggregates; each series' small system is solved in ``applyInPandas`` and
   predictions are SQL dot products;
-* recursion: each series (one row per day over a fixed date span) is handed to
-  ``applyInPandas`` with its coefficients, and the 30-step loop runs in NumPy.
+* recursion: the last 30 values of each series meet its coefficients, and whole
+  batches of series are stepped day by day as arrays.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -219,6 +218,39 @@ def forecast_metrics(pred: DataFrame, keys: Sequence[str] = (), target: float =
 # ----------------------------------------------------------------------------- recursion
 
 
+#: Days of history that the longest lag and window look back.
+MEMORY = max(*timeseries.LAGS, *timeseries.WINDOWS)
+
+
+def _calendar(days: pd.DatetimeIndex) -> dict[str, np.ndarray]:
+    """Calendar features of one date per series."""
+    turn = {"month": 2 * np.pi * days.month.to_numpy() / 12, "dow": 2 * np.pi * days.dayofweek.to_numpy() / 7}
+    waves = {f"{k}_{f.__name__}": f(v) for k, v in turn.items() for f in (np.sin, np.cos)}
+    return {"is_weekend": days.dayofweek.to_numpy() >= 5, "is_q4": days.quarter.to_numpy() == 4, **waves}
+
+
+def step_features(memory: np.ndarray, days: pd.DatetimeIndex, ddof: int = 0) -> np.ndarray:
+    """The model's features for the next day of many series at once.
+
+    ``memory`` has a row per series: its latest log revenues, newest last, with NaN
+    in front of short histories.  A lag beyond the history is the mean of the last
+    seven values; a window beyond it covers what there is.
+    """
+    known = ~np.isnan(memory)
+    values = np.where(known, memory, 0.0)
+    columns: dict[str, np.ndarray] = _calendar(days)
+    recent = values[:, -7:].sum(axis=1) / known[:, -7:].sum(axis=1)
+    for lag in timeseries.LAGS:
+        columns[f"lag_{lag}"] = np.where(known[:, -lag], values[:, -lag], recent)
+    for width in timeseries.WINDOWS:
+        count = known[:, -width:].sum(axis=1)
+        mean = values[:, -width:].sum(axis=1) / count
+        spread = (np.where(known, memory - mean[:, None], 0.0)[:, -width:] ** 2).sum(axis=1)
+        columns[f"roll_mean_{width}"] = mean
+        columns[f"roll_std_{width}"] = np.sqrt(spread / np.where(count > ddof, count - ddof, np.nan))
+    return np.stack([columns[name] for name in timeseries.LOG_FEATURES], axis=1).astype(float)
+
+
 def recursive_forecast(
     daily: DataFrame,
     model: DataFrame,
@@ -228,66 +260,50 @@ def recursive_forecast(
 ) -> DataFrame:
     """Forecast ``horizon`` days past each series' last date, feeding predictions back.
 
-    History is y = ln(1 + revenue) in date order.  Each step builds the 18 features from the
-    history (a lag falls back to the mean of the last 7 values when the history is short,
-    a window to all values), predicts with the training-only ridge model, appends the
-    unclipped log prediction, and reports max(exp(p) - 1, 0).  Windows use the population
-    std (``ddof=0``) unless told otherwise.
+    Only the last 30 log revenues of a series matter, so these are all that leaves
+    the daily table.  Series are stepped together, a batch at a time: the
+    training-only ridge model predicts the next day, and the unclipped prediction
+    joins the history.  Windows use the population std (``ddof=0``) unless told otherwise.
     """
     keys = list(keys)
     names = list(timeseries.LOG_FEATURES)
-    hist = daily.select(*keys, "date", F.log1p("revenue").alias("y"))
-    packed = hist.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", "y"))).alias("_h"))
-    m = model.select(*keys, "_ybar", "coef", *[f"_m_{c}" for c in names], *[f"_s_{c}" for c in names])
-    joined = join_null_safe(packed, m, keys) if keys else packed.crossJoin(F.broadcast(m))
-    key_fields = [f for f in joined.schema.fields if f.name in keys]
-    out_schema = T.StructType(
-        key_fields + [T.StructField("date", T.DateType()), T.StructField("forecast_revenue", T.DoubleType())]
+    newest = Window.partitionBy(*keys).orderBy(F.col("date").desc())
+    latest = daily.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= MEMORY)
+    packed = latest.groupBy(*keys).agg(
+        F.max("date").alias("_last"),
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("date", F.log1p("revenue").alias("y")))), lambda s: s["y"]
+        ).alias("_memory"),
     )
-    lags = timeseries.LAGS
-    windows = timeseries.WINDOWS
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, row in pdf.iterrows():
-            series = sorted(row["_h"], key=lambda s: s["date"])
-            h = [float(s["y"]) for s in series]
-            last = pd.Timestamp(series[-1]["date"])
-            mean = np.array([row[f"_m_{c}"] for c in names], dtype=float)
-            std = np.array([row[f"_s_{c}"] for c in names], dtype=float)
-            coef = np.array(row["coef"], dtype=float)
-            for k in range(1, horizon + 1):
-                day = last + pd.Timedelta(days=k)
-                arr = np.array(h)
-                feats = {}
-                for n in lags:
-                    feats[f"lag_{n}"] = arr[-n] if len(arr) >= n else float(np.mean(arr[-7:]))
-                for w in windows:
-                    tail = arr[-w:] if len(arr) >= w else arr
-                    feats[f"roll_mean_{w}"] = float(np.mean(tail))
-                    feats[f"roll_std_{w}"] = float(np.std(tail, ddof=ddof)) if len(tail) > ddof else float("nan")
-                wd = day.weekday()
-                mo = day.month
-                feats["is_weekend"] = 1.0 if wd >= 5 else 0.0
-                feats["is_q4"] = 1.0 if mo >= 10 else 0.0
-                feats["month_sin"] = math.sin(2 * math.pi * mo / 12.0)
-                feats["month_cos"] = math.cos(2 * math.pi * mo / 12.0)
-                feats["dow_sin"] = math.sin(2 * math.pi * wd / 7.0)
-                feats["dow_cos"] = math.cos(2 * math.pi * wd / 7.0)
-                x = np.array([feats[c] for c in names], dtype=float)
-                z = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1.0), 0.0)
-                p = float(row["_ybar"] + z @ coef)
-                h.append(p)
-                rec = {kk: row[kk] for kk in keys}
-                rec["date"] = day.date()
-                rec["forecast_revenue"] = max(math.expm1(p), 0.0)
-                out.append(rec)
-        return pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
-
-    grouping = keys if keys else None
-    if grouping:
-        return joined.groupBy(*keys).applyInPandas(run, out_schema)
-    return joined.withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(run, out_schema)
+    fitted = model.select(
+        *keys,
+        "_ybar",
+        "coef",
+        F.array(*[f"_m_{c}" for c in names]).alias("_mean"),
+        F.array(*[f"_s_{c}" for c in names]).alias("_std"),
+    )
+    joined = join_null_safe(packed, fitted, keys) if keys else packed.crossJoin(F.broadcast(fitted))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            memory = np.full((len(batch), MEMORY), np.nan)
+            for row, values in zip(memory, batch["_memory"], strict=True):
+                row[MEMORY - len(values) :] = values
+            mean, std, coef = (np.stack(batch[c].to_numpy()).astype(float) for c in ("_mean", "_std", "coef"))
+            weight = np.where(std > 0, coef / np.where(std > 0, std, 1.0), 0.0)  # constant features say nothing
+            last = pd.DatetimeIndex(pd.to_datetime(batch["_last"]))
+            for day in range(1, horizon + 1):
+                dates = last + pd.Timedelta(days=day)
+                z = np.where(std > 0, step_features(memory, dates, ddof) - mean, 0.0)
+                ahead = batch["_ybar"].to_numpy() + (z * weight).sum(axis=1)
+                memory = np.column_stack([memory[:, 1:], ahead])
+                yield batch[keys].assign(date=dates.date, forecast_revenue=np.maximum(np.expm1(ahead), 0.0))
+
+    key_fields = [f for f in joined.schema.fields if f.name in keys]
+    schema = T.StructType([*key_fields, T.StructField("date", T.DateType()), T.StructField("forecast_revenue", T.DoubleType())])
+    return joined.mapInPandas(run, schema)
 
 
 def forecast_series(

@@ -58,7 +58,8 @@ def plan_columns(
     """EOQ, safety stock, reorder point, days of stock, status and order, from
     annual_units, daily_demand, demand_std, cost, lead_time_days and stock_on_hand."""
     units, daily, std = F.col("annual_units"), F.col("daily_demand"), F.col("demand_std")
-    cost, lead, stock = F.col("cost"), F.col("lead_time_days"), F.col("stock_on_hand")
+    cost, stock = F.col("cost"), F.col("stock_on_hand")
+    lead = F.when(F.col("lead_time_days") >= 0, F.col("lead_time_days"))  # a negative lead time is no lead time
     holding = F.when(cost.isNull(), F.lit(None)).otherwise(F.greatest(F.lit(holding_rate) * cost, F.lit(1.0)))
     eoq = round_half_even(F.sqrt(F.lit(2.0 * order_cost) * units / holding)).cast("long")
     safety = round_half_even(F.lit(z) * std * F.sqrt(lead)).cast("long")

@@ -1,123 +1,52 @@
 """Exact, linearly interpolated quantiles without a single-task aggregate.
 
 Spark's exact ``percentile`` merges a map of every distinct value into one task
-per group, which fails once a group holds billions of distinct values.  This
-operator stays exact and distributed:
-
-1. one aggregate per group gives the row count and an approximate quantile
-   sketch (``percentile_approx``) just below and just above every target;
-2. the sketch's rank guarantee means the two target ranks ``floor(p*(n-1))``
-   and the next one fall between those bracket values, so only rows inside a
-   bracket (about ``8n/accuracy`` of them) are ranked exactly, in a window
-   partitioned by (group, target);
-3. the count of rows below each bracket turns bracket positions into global
-   ranks, and the two order statistics are interpolated linearly
-   (NumPy's default, Spark ``percentile``, DuckDB ``quantile_cont``).
-
-Groups smaller than ``4 * accuracy`` use the whole group as the bracket.
+per group, which fails once a group holds billions of distinct values.  Here equal
+values are counted first, which also folds ties, and a distributed running count
+tells which ranks each value holds.  The two order statistics around every target
+rank are then picked in one aggregate and interpolated linearly (NumPy's default,
+Spark ``percentile``, DuckDB ``quantile_cont``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.ranking import global_running_sum, join_null_safe
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
-    keys = list(keys)
-    if not keys:
-        return left.crossJoin(right)
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
+__all__ = ["exact_quantiles", "join_null_safe", "quantile_array", "score_by_edges"]
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    keys: Sequence[str] = (),
-    accuracy: int = 100_000,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Quantiles of ``value`` per group of ``keys``: one row per group and target.
 
     Returns ``keys..., q_index int, q double``; NULL and NaN values are ignored.
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    margin = 3.0 / accuracy
-    lo_ps = [max(p - margin, 0.0) for p in probs]
-    hi_ps = [min(p + margin, 1.0) for p in probs]
-
-    x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")
-    )
-    stats = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_x").alias("_min"),
-        F.max("_x").alias("_max"),
-        F.percentile_approx("_x", lo_ps, accuracy).alias("_lo"),
-        F.percentile_approx("_x", hi_ps, accuracy).alias("_hi"),
-    )
-    small = F.col("_n") < F.lit(4 * accuracy)
-    targets = stats.select(
-        *keys,
-        "_n",
-        F.posexplode(
-            F.arrays_zip(
-                F.col("_lo").alias("lo"),
-                F.col("_hi").alias("hi"),
-                F.array(*[F.lit(p) for p in probs]).alias("p"),
-            )
-        ).alias("q_index", "_t"),
-        "_min",
-        "_max",
-    ).select(
-        *keys,
-        "q_index",
-        "_n",
-        F.when(small, F.col("_min")).otherwise(F.col("_t.lo")).alias("_blo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_t.hi")).alias("_bhi"),
-        F.floor(F.col("_t.p") * (F.col("_n") - 1)).cast("long").alias("_k"),
-        (F.col("_t.p") * (F.col("_n") - 1) - F.floor(F.col("_t.p") * (F.col("_n") - 1))).alias("_frac"),
-    )
-
-    if keys:
-        tagged = join_null_safe(x, targets, keys)
-    else:
-        # One row per target: a bounded broadcast.
-        tagged = x.crossJoin(F.broadcast(targets))
-
-    below = (
-        tagged.where(F.col("_x") < F.col("_blo"))
-        .groupBy(*keys, "q_index")
-        .agg(F.count(F.lit(1)).alias("_below"))
-    )
-    ranked = tagged.where((F.col("_x") >= F.col("_blo")) & (F.col("_x") <= F.col("_bhi"))).withColumn(
-        "_j",
-        F.row_number().over(Window.partitionBy(*keys, "q_index").orderBy("_x")) - 1,
-    )
-    picked = (
-        join_null_safe(ranked, below, [*keys, "q_index"], how="left")
-        .withColumn("_rank", F.col("_j") + F.coalesce(F.col("_below"), F.lit(0)))
-        .where((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k") + 1))
-        .groupBy(*keys, "q_index")
-        .agg(
-            F.max(F.when(F.col("_rank") == F.col("_k"), F.col("_x"))).alias("_v0"),
-            F.max(F.when(F.col("_rank") == F.col("_k") + 1, F.col("_x"))).alias("_v1"),
-            F.first("_frac").alias("_frac"),
-        )
+    x = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    counts = x.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = global_running_sum(counts, ["_x"], ["_c"], keys)  # a value holds the ranks _c_cum - _c .. _c_cum - 1
+    sizes = ranked.groupBy(*keys).agg(F.max("_c_cum").alias("_n"))
+    placed = join_null_safe(ranked, sizes, keys)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_c_cum") - F.col("_c") <= rank) & (rank < F.col("_c_cum")), F.col("_x")))
+
+    targets = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    picked = placed.groupBy(*keys).agg(
+        F.array(
+            *[
+                F.struct(at(F.floor(t)).alias("low"), at(F.floor(t) + 1).alias("high"), F.max(t - F.floor(t)).alias("part"))
+                for t in targets
+            ]
+        ).alias("_q")
     )
-    return picked.select(
-        *keys,
-        F.col("q_index").cast("int").alias("q_index"),
-        (F.col("_v0") + (F.coalesce(F.col("_v1"), F.col("_v0")) - F.col("_v0")) * F.col("_frac")).alias("q"),
+    low = F.col("_v.low")
+    return picked.select(*keys, F.posexplode("_q").alias("q_index", "_v")).select(
+        *keys, "q_index", (low + (F.coalesce("_v.high", low) - low) * F.col("_v.part")).alias("q")
     )
 
 
@@ -127,10 +56,9 @@ def quantile_array(
     probs: Sequence[float],
     keys: Sequence[str] = (),
     name: str = "edges",
-    accuracy: int = 100_000,
 ) -> DataFrame:
     """Quantiles of ``value`` per group as one ``array<double>`` column in ``probs`` order."""
-    long = exact_quantiles(df, value, probs, keys, accuracy)
+    long = exact_quantiles(df, value, probs, keys)
     return long.groupBy(*keys).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("q_index", "q"))),

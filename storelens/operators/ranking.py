@@ -1,9 +1,11 @@
 """Global row numbers and running sums without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task.  Here
-rows are range-partitioned on the sort key (Spark samples the key to balance
-the ranges), numbered inside each range, and shifted by the row counts of all
-earlier ranges, which form a table of one row per range partition.
+rows are range-partitioned on the sort key once and written to the shared work
+folder with the number of their range.  Rows are then numbered inside each range
+and shifted by the totals of all earlier ranges, a table of one row per range
+and group.  Both steps read the same written rows, so they always agree on which
+range a row belongs to.
 """
 
 from __future__ import annotations
@@ -13,39 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import cut_lineage
 
-def _order_cols(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, on=cond, how=how).drop(*[f"_r_{k}" for k in keys])
 
-def global_row_number(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    name: str = "row_number",
-    keys: Sequence[str] = (),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` (per group of ``keys``), computed distributedly.
 
-    ``order`` must make rows unique (add a key column as the last tie-breaker) for the
-    numbering to be deterministic.
-    """
-    keys = list(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*_order_cols(order)))
-    )
-    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).drop("_cnt")
-    return (
-        local.join(offsets, on=["_pid", *keys], how="inner")
-        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-        .drop("_pid", "_local", "_offset")
-    )
+def _in_ranges(df: DataFrame, order: list[Column], keys: list[str], partitions: int | None) -> DataFrame:
+    """``df`` with ``_range``, the number of its sort-key range, fixed by writing it."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+    return cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def global_running_sum(
@@ -58,18 +48,30 @@ def global_running_sum(
 ) -> DataFrame:
     """Running sums of ``values`` in ``order`` (inclusive of the current row), per key group."""
     keys = list(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + _order_cols(order)
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
-    w_local = Window.partitionBy("_pid", *keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.select("*", *[F.sum(v).over(w_local).alias(f"_l_{v}") for v in values])
-    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    rows = _in_ranges(df, order, keys, partitions)
+    so_far = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     offsets = totals.select(
-        "_pid", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values]
+        "_range", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    out = local.join(offsets, on=["_pid", *keys], how="inner")
-    for v in values:
-        out = out.withColumn(f"{v}{suffix}", F.col(f"_l_{v}") + F.col(f"_o_{v}"))
-    return out.drop("_pid", *[f"_l_{v}" for v in values], *[f"_o_{v}" for v in values])
+    local = rows.withColumns({f"_l_{v}": F.sum(v).over(so_far) for v in values})
+    summed = join_null_safe(local, offsets, ["_range", *keys])
+    return summed.select(*df.columns, *[(F.col(f"_l_{v}") + F.col(f"_o_{v}")).alias(f"{v}{suffix}") for v in values])
+
+
+def global_row_number(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "row_number",
+    keys: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` (per group of ``keys``), computed distributedly.
+
+    ``order`` must make rows unique (add a key column as the last tie-breaker) for the
+    numbering to be deterministic.
+    """
+    counted = global_running_sum(df.withColumn("_row", F.lit(1)), order, ["_row"], keys, partitions=partitions)
+    return counted.select(*df.columns, F.col("_row_cum").cast("long").alias(name))

@@ -1,12 +1,15 @@
 """Jobs over a folder of raw tables: one function per report, each ``(spark, data_dir)``.
 
 Each job reads the raw tables it needs with their declared schemas and returns
-a lazy DataFrame; nothing is collected.  The folder holds ``purchases``,
+a DataFrame. Jobs that produce a table for others write it and return what was
+written.  The folder holds ``purchases``,
 ``shoppers``, ``products``, ``stock_levels`` and ``scenarios``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ from storelens.operators import (
     segmentation,
     timeseries,
 )
-from storelens.session import checkpoint_root, cut_lineage
-from storelens.sources import read_table
+from storelens.session import checkpoint_root, cut_lineage, fresh_work_path
+from storelens.sources import read_table, write_table
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,28 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+log = logging.getLogger(__name__)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write an output table to a new folder in the shared work area and read it back."""
+    path = fresh_work_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ----------------------------------------------------------------------------- cleaning
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales table: current, valid rows, one per transaction, unit price capped."""
-    return _cleaned_sales(spark, data_dir)
+    """Write the cleaned sales table: current, valid rows, one per transaction, unit price capped.
+
+    The rows delivered, kept and removed are logged.
+    """
+    written = _written(_cleaned_sales(spark, data_dir), "sales_clean")
+    delivered, kept = read_table(spark, data_dir, "purchases").count(), written.count()
+    log.info("clean_sales: %d rows delivered, %d kept, %d removed", delivered, kept, delivered - kept)
+    return written
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +100,7 @@ def category_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per purchasing customer with a current shopper record."""
-    return _features(spark, data_dir)
+    return _written(_features(spark, data_dir), "customer_features")
 
 
 # ----------------------------------------------------------------------------- quality
@@ -93,12 +112,12 @@ def _raw(spark: SparkSession, data_dir: str):
 
 def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seventeen data-quality checks on the raw tables, one row per check."""
-    return quality.validate(*_raw(spark, data_dir))
+    return _written(quality.validate(*_raw(spark, data_dir)), "validation_results")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks run, passed, failed, warned and whether the data is ready for modelling."""
-    return quality.validation_summary(validate_raw_tables(spark, data_dir))
+    return quality.validation_summary(quality.validate(*_raw(spark, data_dir)))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +202,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with 7- and 30-row trailing means and calendar columns."""
-    return _daily(spark, data_dir)
+    return _written(_daily(spark, data_dir), "daily_sales")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +241,7 @@ def _recommendations(spark: SparkSession, data_dir: str, keep_lead_time: bool =
 
 def inventory_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product demand, EOQ, safety stock, reorder point, days of stock, status and order."""
-    return _recommendations(spark, data_dir)
+    return _written(_recommendations(spark, data_dir), "inventory_recommendations")
 
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +280,7 @@ def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of revenue, quantity and discount: sales to 2024-12-31 against later sales."""
-    return drift.temporal_drift(_clean(spark, data_dir))
+    return _written(drift.temporal_drift(_clean(spark, data_dir)), "drift_summary")
 
 
 def approx_temporal_psi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ def _np_quantile(values, p):
     return float(np.quantile(np.array(values, dtype=float), p))
 
 
-@pytest.mark.parametrize("accuracy", [100, 100_000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+def test_exact_quantiles_match_numpy(spark):
     rnd = random.Random(7)
     rows = []
     for g in ["a", "b", None]:
@@ -30,7 +29,7 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     rows += [("a", None), ("b", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.2, 0.5, 0.995, 1.0]
-    got = {(r["g"], r["q_index"]): r["q"] for r in exact_quantiles(df, "v", probs, keys=["g"], accuracy=accuracy).collect()}
+    got = {(r["g"], r["q_index"]): r["q"] for r in exact_quantiles(df, "v", probs, keys=["g"]).collect()}
     for g in ["a", "b", None]:
         vals = [v for gg, v in rows if gg == g and v is not None and not math.isnan(v)]
         for i, p in enumerate(probs):
@@ -154,33 +153,59 @@ def test_ridge_matches_closed_form(spark):
         assert r["_pred"] == pytest.approx(want[r["y"]], rel=1e-9, abs=1e-9)
 
 
-def test_recursive_forecast_matches_numpy_loop(spark):
-    start = dt.date(2024, 1, 1)
-    revenue = [100.0 + 10 * math.sin(i / 3.0) + (i % 7) for i in range(120)]
-    daily = spark.createDataFrame([(start + dt.timedelta(days=i), v) for i, v in enumerate(revenue)], "date date, revenue double")
-    _, model = forecast.ridge_backtest(daily)
-    got = [r["forecast_revenue"] for r in forecast.recursive_forecast(daily, model, horizon=5).orderBy("date").collect()]
-    m = model.collect()[0]
+@pytest.mark.parametrize(
+    ("feature", "history", "wanted"),
+    [
+        ("lag_1", [1.0, 4.0], [4.0, 4.0, 4.0]),
+        ("lag_7", [1.0, 2.0, 6.0], [3.0, 3.0, 3.0]),  # short history: mean of what there is
+        ("lag_7", [9.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0], [1.0, 2.0, 3.0]),
+        ("roll_mean_7", [9.0, 0.0, 0.0, 7.0, 0.0, 0.0, 0.0, 0.0], [1.0, 8 / 7, 64 / 49]),
+        ("roll_std_30", [1.0, 3.0], [1.0, math.sqrt(8 / 9), 0.8745919137963014]),
+        ("is_weekend", [5.0], [1.0, 1.0, 0.0]),
+    ],
+)
+def test_recursive_forecast_worked_by_hand(spark, feature, history, wanted):
+    """The model passes one feature through, so each forecast is that feature's value."""
+    friday = dt.date(2024, 3, 1)
+    days = [friday - dt.timedelta(days=n) for n in range(len(history))][::-1]
+    daily = spark.createDataFrame(
+        [(d, math.expm1(y)) for d, y in zip(days, history, strict=True)], "date date, revenue double"
+    )
     names = timeseries.LOG_FEATURES
-    h = [math.log1p(v) for v in revenue]
-    out = []
-    for k in range(1, 6):
-        day = start + dt.timedelta(days=len(revenue) - 1 + k)
-        f = {}
-        for n_ in timeseries.LAGS:
-            f[f"lag_{n_}"] = h[-n_]
-        for w_ in timeseries.WINDOWS:
-            f[f"roll_mean_{w_}"] = float(np.mean(h[-w_:]))
-            f[f"roll_std_{w_}"] = float(np.std(h[-w_:]))
-        wd, mo = day.weekday(), day.month
-        f.update(is_weekend=1.0 if wd >= 5 else 0.0, is_q4=1.0 if mo >= 10 else 0.0,
-                 month_sin=math.sin(2 * math.pi * mo / 12), month_cos=math.cos(2 * math.pi * mo / 12),
-                 dow_sin=math.sin(2 * math.pi * wd / 7), dow_cos=math.cos(2 * math.pi * wd / 7))
-        z = [((f[c] - m[f"_m_{c}"]) / m[f"_s_{c}"]) if m[f"_s_{c}"] > 0 else 0.0 for c in names]
-        pval = m["_ybar"] + sum(a * b for a, b in zip(z, m["coef"]))
-        h.append(pval)
-        out.append(max(math.expm1(pval), 0.0))
-    assert got == pytest.approx(out, rel=1e-9)
+    model = spark.range(1).select(
+        F.lit(0.0).alias("_ybar"),
+        F.array(*[F.lit(float(n == feature)) for n in names]).alias("coef"),
+        *[F.lit(0.0).alias(f"_m_{n}") for n in names],
+        *[F.lit(1.0).alias(f"_s_{n}") for n in names],
+    )
+    rows = forecast.recursive_forecast(daily, model, horizon=3).orderBy("date").collect()
+    assert [r["date"] for r in rows] == [friday + dt.timedelta(days=n) for n in (1, 2, 3)]
+    assert [math.log1p(r["forecast_revenue"]) for r in rows] == pytest.approx(wanted)
+
+
+def test_ranks_and_sums_on_a_large_input(spark):
+    """More rows than range sampling looks at, with columns that the ranking does not need."""
+    n = 400_000
+    rows = spark.range(n, numPartitions=8).select(
+        "id", F.md5(F.col("id").cast("string")).alias("hash"), (F.col("id") % 7).alias("value"), F.lit("more").alias("extra")
+    )
+    ranked = ranking.global_row_number(rows, ["hash", "id"], "rank", partitions=8)
+    assert ranked.columns == [*rows.columns, "rank"]
+    assert tuple(ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()) == (n, 1, n)
+    half = ranked.where(F.col("rank") <= n // 2).agg(F.count("*"), F.max("hash")).first()
+    exact = rows.orderBy("hash", "id").limit(n // 2).agg(F.count("*"), F.max("hash")).first()
+    assert tuple(half) == tuple(exact)
+    summed = ranking.global_running_sum(rows, ["id"], ["value"], partitions=8)
+    wrong = summed.where("value_cum != floor(id / 7) * 21 + (id % 7) * (id % 7 + 1) / 2")
+    assert wrong.count() == 0
+
+
+def test_quantiles_with_heavy_ties_and_null_groups(spark):
+    rows = [(k, float(v)) for k in ("a", None) for v in [1] * 500 + [2] * 3 + [7] * 200]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {(r.k, r.q_index): r.q for r in exact_quantiles(df, "v", [0.0, 0.5, 0.71, 0.99], keys=["k"]).collect()}
+    want = np.quantile([v for k, v in rows if k], [0.0, 0.5, 0.71, 0.99])
+    assert got == {(k, i): pytest.approx(q) for k in ("a", None) for i, q in enumerate(want)}
 
 
 def test_kmeans_recovers_separated_blobs(spark):

@@ -221,10 +221,18 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def private_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def span_report(docs: DataFrame) -> DataFrame:
     """Private data per document: counts by strict format, their digest and all spans found."""
-    found = private_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strict_spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    found = private_spans(docs.select("doc_id", "text"))
     return found.select(
-        "doc_id", *counts, F.sha2(_listed("strict_spans"), 256).alias("base_sha256"), _listed("all_spans").alias("spans")
+        "doc_id", *[_count("strict_spans", k).alias(f"n_{k}") for k in KINDS], F.sha2(_listed("strict_spans"), 256).alias("base_sha256"), _listed("all_spans").alias("spans")
     )
+
+
+def private_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The private data of every document."""
+    return span_report(read_table(spark, data_dir, "documents"))

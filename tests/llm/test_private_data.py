@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import numpy as np
@@ -75,3 +76,12 @@ def test_report_and_redaction(spark):
     clean = job.redacted(docs.drop("all_spans"))
     assert {r.text for r in clean.collect()} == {"é <email> and <phone>.", None, "", "plain", "<ip>"}
     assert job.private_spans(docs.limit(0)).count() == 0
+
+
+def test_report_counts_and_digest(spark):
+    text = "x.y@ex.org 10.0.0.1 b@c.de +1 555 123 4567 5105 1051 0510 5100"
+    rows = [(1, text), (2, None)]
+    got = {r.doc_id: r for r in job.span_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    listed = ",".join(f"{k}:{a}:{b}" for k, a, b in slow_strict(text))
+    assert tuple(got[1])[1:] == (2, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert tuple(got[2])[1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import read_table, stored
 from storelens.llm.expressions import count_words
-from storelens.session import cut_lineage
 
 #: Newton stops once every source is this near its target; rounding closes the rest.
 TOLERANCE = 1e-3
@@ -59,7 +58,7 @@ def solve_tilts(cells: DataFrame, sources: DataFrame, limit: int, rounds: int =
     to hold the solution is replaced by its middle.
     """
     kept = sources.columns
-    now = cut_lineage(sources.withColumns({"tilt": F.lit(0.0), "low": F.lit(-1e3), "high": F.lit(1e3)}))
+    now = stored(sources.withColumns({"tilt": F.lit(0.0), "low": F.lit(-1e3), "high": F.lit(1e3)}), "mix-tilts")
     for _ in range(rounds):
         tokens = F.col("docs") * F.col("size")
         r = rate(F.col("size"), limit)
@@ -72,8 +71,9 @@ def solve_tilts(cells: DataFrame, sources: DataFrame, limit: int, rounds: int =
         newton = F.col("tilt") + F.try_divide(missing, F.col("slope"))
         near = F.abs(missing) <= F.col("target") * TOLERANCE
         tilt = F.when(near, F.col("tilt")).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-        now = cut_lineage(
-            now.join(sums, "of").select(*kept, tilt.alias("tilt"), low.alias("low"), high.alias("high"), near.alias("near"))
+        moved = now.join(sums, "of")
+        now = stored(
+            moved.select(*kept, tilt.alias("tilt"), low.alias("low"), high.alias("high"), near.alias("near")), "mix-tilts"
         )
         if now.where("not near").isEmpty():
             break
@@ -106,7 +106,7 @@ def solve_shifts(thin: DataFrame, sources: DataFrame, limit: int) -> DataFrame:
         {"have": F.coalesce("have", F.lit(0)), "low": F.lit(-1.0), "width": F.lit(2.0)}
     )
     for _ in range(2):
-        now = cut_lineage(now)
+        now = stored(now, "mix-shifts")  # its known size lets joins with documents broadcast it
         past = F.try_divide(F.col("point") - F.col("low"), F.col("width"))
         bins = gains.join(now.select("of", "low", "width"), "of").where((past > 0) & (past <= 1))
         bins = bins.groupBy("of", (F.ceil(past * BINS) - 1).alias("bin")).agg(F.sum("size").alias("gain"))

@@ -79,7 +79,7 @@ def test_report_and_redaction(spark):
 
 
 def test_report_counts_and_digest(spark):
-    text = "x.y@ex.org 10.0.0.1 b@c.de +1 555 123 4567 5105 1051 0510 5100"
+    text = "x.y@ex.org 10.0.0.1 b@c.de +1 555 123 4567, 5105 1051 0510 5100"
     rows = [(1, text), (2, None)]
     got = {r.doc_id: r for r in job.span_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     listed = ",".join(f"{k}:{a}:{b}" for k, a, b in slow_strict(text))

@@ -144,7 +144,8 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     listed = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     near = keyed.join(listed, "key").select("key", "text", "phrases")
     windows = stored(_candidate_windows(near, window), "windows").select("key", F.explode("codes").alias("code"))
-    repeated = windows.groupBy("code").count().where("count > 1").select("code")
+    # Written first, so that the join deals out both sides anew and can split a code that fills much of the corpus.
+    repeated = stored(windows.groupBy("code").count().where("count > 1").select("code"), "repeated-windows")
     marked = windows.join(repeated, "code").groupBy("key").agg(F.collect_set("code").alias("codes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

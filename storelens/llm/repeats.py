@@ -140,7 +140,7 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     phrases = _elected_phrases(keyed, window)  # read twice; quick to find, large to keep
-    recurring = phrases.groupBy("phrase").count().where("count > 1").select("phrase")
+    recurring = stored(phrases.groupBy("phrase").count().where("count > 1").select("phrase"), "recurring-phrases")
     listed = phrases.join(recurring, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
     near = keyed.join(listed, "key").select("key", "text", "phrases")
     windows = stored(_candidate_windows(near, window), "windows").select("key", F.explode("codes").alias("code"))

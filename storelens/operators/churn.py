@@ -37,6 +37,8 @@ MODEL_FEATURES = [
     "region_enc",
     "loyalty_enc",
 ]
+# Features that a customer's own sales up to any day can give.
+BEHAVIOUR_FEATURES = MODEL_FEATURES[:7]
 # Feature set that reads the label through recency and the recency-based scores.
 LEAKY_FEATURES = [
     "recency",
@@ -156,6 +158,68 @@ def score(model, features: DataFrame, columns: Sequence[str] = tuple(MODEL_FEATU
     return scored.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def score_held_out(
+    training: DataFrame, others: DataFrame, columns: Sequence[str] = tuple(MODEL_FEATURES), trees: int = 200
+) -> tuple[DataFrame, DataFrame]:
+    """Train on the training rows; score the test rows and ``others``.
+
+    Returns ``(test, others)`` with ``customer_id`` and ``churn_probability``, test rows also
+    with ``churned``.  A model needs both classes: without them all scores are null.
+    """
+    training = cut_lineage(training)
+    test = training.where(F.col("split") == "test")
+    if training.where(F.col("split") == "train").agg(F.count_distinct("churned")).first()[0] < 2:
+        none = F.lit(None).cast("double").alias("churn_probability")
+        return test.select("customer_id", none, "churned"), others.select("customer_id", none)
+    model = fit_churn_model(training, columns, trees=trees)
+    scored = score(model, test, columns).join(test.select("customer_id", "churned"), on="customer_id")
+    return cut_lineage(scored), score(model, others, columns)
+
+
+def model_report(test: DataFrame, everyone: DataFrame) -> DataFrame:
+    """One row: how well scores rank the test customers, and their numbers per risk band.
+
+    Takes what :func:`score_held_out` returns.  Results of the model are null without scores.
+    """
+    churned = F.col("churned") == 1
+    band = risk_band()
+    has_scores = F.count("churn_probability") > 0
+    counts = test.agg(
+        F.count(F.lit(1)).alias("test_customers"),
+        F.count_if(churned).alias("test_churned"),
+        round_half_even(F.try_divide(F.count_if(churned) * 100.0, F.count(F.lit(1))), 1).alias("churn_rate_pct"),
+        *[F.when(has_scores, F.count_if(band == name)).alias(name.lower().replace(" ", "_")) for name, _, _ in RISK_BANDS],
+        *[
+            F.when(has_scores, F.count_if((band == name) & churned)).alias(name.lower().replace("risk", "churned").replace(" ", "_"))
+            for name, _, _ in RISK_BANDS
+        ],
+    )
+    high = everyone.agg(
+        F.when(F.count("churn_probability") > 0, F.count_if(F.col("churn_probability") > 0.6)).alias("high_risk_customers")
+    )
+    scored = test.where("churn_probability is not null").withColumnRenamed("churn_probability", "score")
+    precision = precision_at(scored).select(F.col("precision").alias("precision_top20"))
+    return (
+        counts.crossJoin(F.broadcast(roc_auc(scored)))
+        .crossJoin(F.broadcast(precision))
+        .crossJoin(F.broadcast(high))
+        .select(
+            "test_customers",
+            "test_churned",
+            "churn_rate_pct",
+            "auc",
+            "precision_top20",
+            "low_risk",
+            "medium_risk",
+            "high_risk",
+            "low_churned",
+            "medium_churned",
+            "high_churned",
+            "high_risk_customers",
+        )
+    )
+
+
 def risk_band(score_col: str = "churn_probability"):
     """(0,.3] Low, (.3,.6] Medium, (.6,1] High; 0, NULL or outside is NULL."""
     s = F.col(score_col)

@@ -1,14 +1,14 @@
-"""Density-based clustering (DBSCAN) as Spark joins and iterative label propagation.
-
-1. Blocking: each point gets an eps-wide grid cell over the first ``block_dims``
-   dimensions and is replicated into its 3^d neighbouring cells; an equi-join on
-   the cell key yields candidate pairs, filtered by the true Euclidean distance
-   over all dimensions.  Only pairs within eps survive.
-2. Core points have at least ``min_samples`` neighbours, themselves included.
-3. Clusters are connected components of core points: every core point starts
-   with its own id and repeatedly takes the smallest id among its core
-   neighbours until nothing changes.  Lineage is cut with reliable checkpoints
-   to the shared checkpoint folder.
+"""Density-based clustering (DBSCAN) as Spark joins and aggregates.
+
+1. Points are put into small cells whose diagonal is below eps.  All points of a cell
+   with at least ``min_samples`` of them are core points of one cluster, so such a cell
+   acts as a single group and its points are never paired with each other.
+2. Neighbours are found by an equi-join on eps-wide grid cells over the three columns
+   that spread the points best, then checked by distance over all columns.  Pairs are
+   counted or reduced to links between groups inside the join's tasks, not stored.
+3. Clusters are the connected groups of core points.  Each round hands the smallest
+   label on to neighbours and to the label's own group, then shortens the way to it, so
+   long chains settle in few rounds; rounds go on until nothing changes.
 4. Clusters are numbered 0, 1, ... in order of their smallest id; a border point
    takes the lowest-numbered neighbouring cluster; everything else is noise (-1).
 """
@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -27,24 +28,61 @@ from storelens.operators.ranking import global_row_number
 from storelens.session import cut_lineage
 
 
-def neighbour_pairs(
-    points: DataFrame, columns: Sequence[str], eps: float, key: str = "customer_id", block_dims: int = 3
-) -> DataFrame:
-    """All ordered pairs (a, b), a != b, with Euclidean distance <= eps."""
-    dims = list(columns)[: max(1, min(block_dims, len(columns)))]
-    cells = [F.floor(F.col(c) / F.lit(eps)).cast("long") for c in dims]
-    home = points.select(key, *columns, F.array(*cells).alias("_cell"))
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(dims))]
-    spread = home.select(
-        F.col(key).alias("_b"),
-        *[F.col(c).alias(f"_b_{c}") for c in columns],
-        F.explode(
-            F.array(*[F.array(*[F.col("_cell")[i] + F.lit(o[i]) for i in range(len(dims))]) for o in offsets])
-        ).alias("_cell"),
+def spreading_columns(points: DataFrame, columns: Sequence[str], eps: float, n: int = 3) -> list[str]:
+    """The ``n`` columns whose eps-wide cells put the fewest points together."""
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.floor(F.col(c) / eps).alias("cell")) for i, c in enumerate(columns)])
+    sizes = points.select(F.explode(cells).alias("s")).groupBy("s.i", "s.cell").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    crowding = sizes.groupBy("i").agg(F.sum(F.col("n") * F.col("n")).alias("pairs")).orderBy("pairs", "i").limit(n)
+    return [columns[row["i"]] for row in crowding.collect()] or list(columns)[:n]
+
+
+def near(left: DataFrame, right: DataFrame, columns: Sequence[str], eps: float, blocks: Sequence[str]) -> DataFrame:
+    """Pairs of rows within ``eps``, as structs ``a`` (of ``left``) and ``b`` (of ``right``)."""
+    home = [F.floor(F.col(c) / eps).cast("long") for c in blocks]
+    around = [
+        F.array(*[cell + step for cell, step in zip(home, steps, strict=True)])
+        for steps in itertools.product((-1, 0, 1), repeat=len(home))
+    ]
+    a = left.select(F.struct("*").alias("a"), F.array(*home).alias("_cell"))
+    b = right.select(F.struct("*").alias("b"), F.explode(F.array(*around)).alias("_cell"))
+    squares = [(F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in columns]
+    return a.join(b, on="_cell", how="inner").where(reduce(lambda x, y: x + y, squares) <= eps * eps).select("a", "b")
+
+
+def grouped_points(points: DataFrame, columns: Sequence[str], eps: float, min_samples: int, key: str) -> DataFrame:
+    """Points with ``_group``: the smallest id of their cell if it is dense, else their own id."""
+    side = eps / math.sqrt(len(columns)) * (1 - 1e-9)
+    celled = points.withColumn("_fine", F.array(*[F.floor(F.col(c) / side).cast("long") for c in columns]))
+    dense = (
+        celled.groupBy("_fine").agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_first")).where(F.col("_n") >= min_samples)
+    )
+    return celled.join(dense, on="_fine", how="left").select(
+        key, *columns, F.coalesce("_first", key).alias("_group"), F.col("_first").isNotNull().alias("_dense")
     )
-    joined = home.join(spread, on="_cell", how="inner").where(F.col(key) != F.col("_b"))
-    dist2 = sum(((F.col(c) - F.col(f"_b_{c}")) ** 2 for c in columns), F.lit(0.0))
-    return joined.where(dist2 <= F.lit(eps * eps)).select(F.col(key).alias("a"), F.col("_b").alias("b"))
+
+
+def connected(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``_group, _label``: the smallest group that each of ``nodes`` reaches over ``links`` (``u``, ``v``)."""
+    both = cut_lineage(links.union(links.select("v", "u")))
+    labels = cut_lineage(nodes.select("_group", F.col("_group").alias("_label")))
+    while True:
+        ends = both.join(labels.select(F.col("_group").alias("u"), F.col("_label").alias("lu")), on="u").join(
+            labels.select(F.col("_group").alias("v"), F.col("_label").alias("lv")), on="v"
+        )
+        offers = (
+            ends.where("lv < lu")
+            .select(F.explode(F.array("u", "lu")).alias("_group"), "lv")
+            .groupBy("_group")
+            .agg(F.min("lv").alias("_offer"))
+        )
+        lower = labels.join(offers, on="_group", how="left").select(
+            "_group", F.least("_label", "_offer").alias("_label"), F.col("_offer").isNotNull().alias("_moved")
+        )
+        lower = cut_lineage(lower)
+        if lower.where("_moved").isEmpty():
+            return labels
+        onward = lower.select(F.col("_group").alias("_label"), F.col("_label").alias("_next"))
+        labels = cut_lineage(lower.join(onward, on="_label").select("_group", F.col("_next").alias("_label")))
 
 
 def dbscan(
@@ -53,70 +91,34 @@ def dbscan(
     eps: float = 0.5,
     min_samples: int = 5,
     key: str = "customer_id",
-    block_dims: int = 3,
-    max_iterations: int = 200,
 ) -> DataFrame:
     """``key, cluster, is_core`` for every point (noise is cluster -1)."""
-    points = cut_lineage(points.select(key, *columns))
-    pairs = cut_lineage(neighbour_pairs(points, columns, eps, key, block_dims))
-    counts = pairs.groupBy("a").agg((F.count(F.lit(1)) + 1).alias("_nb"))
-    flags = (
-        points.select(key)
-        .join(counts.withColumnRenamed("a", key), on=key, how="left")
-        .select(key, (F.coalesce(F.col("_nb"), F.lit(1)) >= min_samples).alias("is_core"))
+    columns = list(columns)
+    points = cut_lineage(grouped_points(points.select(key, *columns), columns, eps, min_samples, key))
+    blocks = spreading_columns(points, columns, eps)
+    counts = near(points.where("not _dense"), points, columns, eps, blocks).groupBy(F.col(f"a.{key}").alias(key)).count()
+    flagged = cut_lineage(
+        points.join(counts, on=key, how="left").withColumn("is_core", F.col("_dense") | (F.col("count") >= min_samples))
     )
-    flags = cut_lineage(flags)
-    core = flags.where("is_core").select(F.col(key).alias("_id"))
-    core_edges = (
-        pairs.join(core.withColumnRenamed("_id", "a"), on="a", how="left_semi")
-        .join(core.withColumnRenamed("_id", "b"), on="b", how="left_semi")
+    core = flagged.where("is_core")
+    links = (
+        near(core, core, columns, eps, blocks)
+        .where(F.col("a._group") < F.col("b._group"))
+        .select(F.col("a._group").alias("u"), F.col("b._group").alias("v"))
+        .distinct()
     )
-    core_edges = cut_lineage(core_edges)
-    labels = core.select("_id", F.col("_id").alias("_label"))
-    cached = None
-    for i in range(max_iterations):
-        proposed = (
-            core_edges.join(labels.withColumnRenamed("_id", "b"), on="b", how="inner")
-            .groupBy(F.col("a").alias("_id"))
-            .agg(F.min("_label").alias("_cand"))
-        )
-        updated = labels.join(proposed, on="_id", how="left").select(
-            "_id",
-            F.when(F.col("_cand").isNotNull() & (F.col("_cand") < F.col("_label")), F.col("_cand"))
-            .otherwise(F.col("_label"))
-            .alias("_label"),
-            (F.col("_cand").isNotNull() & (F.col("_cand") < F.col("_label"))).alias("_changed"),
-        )
-        # Reliable checkpoint every third round bounds recomputation after an executor loss.
-        updated = cut_lineage(updated) if i % 3 == 2 else updated.persist()
-        changed = updated.where("_changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    roots = labels.select("_label").distinct()
-    numbered = global_row_number(roots, ["_label"], "_num").select(
-        "_label", (F.col("_num") - 1).cast("int").alias("_cluster")
-    )
-    core_clusters = labels.join(numbered, on="_label", how="inner").select(F.col("_id").alias(key), "_cluster")
+    labels = connected(links, core.select("_group").distinct())
+    smallest = core.join(labels, on="_group").groupBy("_label").agg(F.min(key).alias("_smallest"))
+    numbered = global_row_number(smallest, ["_smallest"], "_num").select("_label", (F.col("_num") - 1).alias("_cluster"))
+    clustered = cut_lineage(core.join(labels.join(numbered, on="_label"), on="_group").select(key, *columns, "_cluster"))
     border = (
-        pairs.join(core_clusters.withColumnRenamed(key, "b"), on="b", how="inner")
-        .groupBy(F.col("a").alias(key))
-        .agg(F.min("_cluster").alias("_border"))
+        near(flagged.where("not is_core"), clustered, columns, eps, blocks)
+        .groupBy(F.col(f"a.{key}").alias(key))
+        .agg(F.min("b._cluster").alias("_cluster"))
     )
-    return (
-        flags.join(core_clusters, on=key, how="left")
-        .join(border, on=key, how="left")
-        .select(
-            key,
-            F.when(F.col("is_core"), F.col("_cluster"))
-            .otherwise(F.coalesce(F.col("_border"), F.lit(-1)))
-            .cast("int")
-            .alias("cluster"),
-            "is_core",
-        )
+    found = clustered.select(key, "_cluster").unionByName(border)
+    return flagged.join(found, on=key, how="left").select(
+        key, F.coalesce("_cluster", F.lit(-1)).cast("int").alias("cluster"), "is_core"
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from storelens.functions import round_half_even
 from storelens.operators import timeseries
 from storelens.operators.quantiles import join_null_safe
+from storelens.session import cut_lineage
 
 HOLDOUT_DAYS = 60
 HORIZON = 30
@@ -306,6 +307,12 @@ def recursive_forecast(
     return joined.mapInPandas(run, schema)
 
 
+def long_series(daily: DataFrame, keys: Sequence[str], min_rows: int = 31) -> DataFrame:
+    """The rows of series with at least ``min_rows`` dates: enough for the longest lag."""
+    sizes = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return join_null_safe(daily, sizes.where(F.col("_rows") >= min_rows).drop("_rows"), list(keys), how="left_semi")
+
+
 def forecast_series(
     daily: DataFrame, keys: Sequence[str] = (), min_rows: int = 31, horizon: int = HORIZON
 ) -> DataFrame:
@@ -314,14 +321,46 @@ def forecast_series(
     Series with fewer than ``min_rows`` dated rows or an empty training part are skipped.
     """
     keys = list(keys)
-    sizes = daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    eligible = join_null_safe(daily, sizes.where(F.col("_rows") >= min_rows).drop("_rows"), keys, how="left_semi") if keys else daily
+    eligible = long_series(daily, keys, min_rows) if keys else daily
     pred, model = ridge_backtest(eligible, keys)
     metrics = forecast_metrics(pred, keys).select(*keys, "mape")
     fc = recursive_forecast(eligible, model, keys, horizon)
     return join_null_safe(fc, metrics, keys, how="left") if keys else fc.crossJoin(F.broadcast(metrics))
 
 
+def origin_backtest(daily: DataFrame, horizon: int = HORIZON, min_rows: int = 365, target: float = MAPE_TARGET) -> DataFrame:
+    """How the recursive forecast would have done from every past month end.
+
+    Each month end with a year of dates behind it and ``horizon`` days of sales ahead is an
+    origin.  The series up to an origin is a series of its own, so all origins are fitted
+    and forecast together.  Forecast days without sales are left out; an origin without
+    any day to compare has no row.
+    """
+    # One row per day of the business, so the whole series fits a broadcast and a window.
+    span = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))
+    ends = span.select("hi", F.explode(months).alias("m")).select("hi", F.last_day("m").alias("origin"))
+    origins = ends.where(F.date_add("origin", horizon) <= F.col("hi")).select("origin")
+    known = daily.select("date", "revenue")
+    cut = cut_lineage(
+        long_series(known.join(F.broadcast(origins), F.col("date") <= F.col("origin")), ["origin"], min_rows)
+    )
+    _, model = ridge_backtest(cut, ["origin"])
+    ahead = recursive_forecast(cut, model, ["origin"], horizon)
+    # A forecast starts after the last day with sales, which may lie before the month end.
+    pairs = cut_lineage(
+        ahead.join(known, on="date", how="inner").select(
+            "origin", F.col("revenue").alias("actual"), F.col("forecast_revenue").alias("predicted")
+        )
+    )
+    totals = pairs.groupBy("origin").agg(F.sum("predicted").alias("forecast_total"), F.sum("actual").alias("actual_total"))
+    return (
+        forecast_metrics(pairs, ["origin"], target)
+        .join(totals, on="origin", how="inner")
+        .select("origin", "rows", "forecast_total", "actual_total", "mape", "rmse", "mae", "passed")
+    )
+
+
 # ----------------------------------------------------------------------------- reports
 
 

@@ -8,6 +8,8 @@ broadcast to every product row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,11 +189,14 @@ def reorder_value_by_warehouse(recs: DataFrame, stock: DataFrame, products: Data
     )
 
 
-def inventory_what_if(recs: DataFrame, scenarios: DataFrame, default_lead: int = DEFAULT_LEAD_DAYS) -> DataFrame:
+def inventory_what_if(
+    recs: DataFrame, scenarios: DataFrame, default_lead: int = DEFAULT_LEAD_DAYS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every (scenario, product): demand scaled by the surge, lead time extended.
 
     ``recs`` must carry ``lead_time_days`` (see ``keep_lead_time``); NULL lead times
-    fall back to ``default_lead`` days.  Safety stock is not recomputed.
+    fall back to ``default_lead`` days.  Safety stock is not recomputed.  ``keep`` names
+    columns of ``recs`` to carry along.
     """
     plans = scenarios.select("scenario_id", "demand_surge_pct", "extra_lead_days")
     lead = F.coalesce(F.col("lead_time_days"), F.lit(default_lead))
@@ -208,6 +213,7 @@ def inventory_what_if(recs: DataFrame, scenarios: DataFrame, default_lead: int =
     return out.select(
         "scenario_id",
         "product_id",
+        *keep,
         "adj_daily_demand",
         "adj_days_of_stock",
         "adj_reorder_point",
@@ -227,10 +233,11 @@ def inventory_what_if_summary(what_if: DataFrame) -> DataFrame:
 
 
 def lowest_days_of_stock(what_if: DataFrame, k: int = 15) -> DataFrame:
-    """The ``k`` products with the fewest adjusted days of stock per scenario (rank 1..k).
+    """The ``k`` products with the fewest adjusted days of stock per scenario, at ``position`` 1..k.
 
     A top-k filter on ``row_number`` lets Spark keep only k rows per scenario in each
-    map task before the shuffle.
+    map task before the shuffle.  Unknown days come last, ties go to the smaller product_id.
     """
     w = Window.partitionBy("scenario_id").orderBy(F.col("adj_days_of_stock").asc_nulls_last(), "product_id")
-    return what_if.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = what_if.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return ranked.select("scenario_id", "position", *[c for c in what_if.columns if c != "scenario_id"])

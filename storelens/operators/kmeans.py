@@ -1,145 +1,23 @@
-"""Batched k-means: every (k, restart) fit of a sweep advances in the same data pass.
+"""k-means sweeps: MLlib fits of several k with restarts, trained side by side.
 
-A k sweep with restarts (k = 2..9, ten restarts = 80 fits) run as separate
-MLlib fits scans the data ~30 times per fit.  Here all fits share each scan:
-
-* points carry their features as one ``array<double>``;
-* the current centroids of every fit are a small table (fits x k x dims numbers)
-  broadcast to the scan; each point computes, per fit, its nearest centroid with
-  unrolled column arithmetic that stays in generated code (no per-centroid rows);
-* per (fit, cluster) sums and counts are aggregated with map-side combining, and
-  the few centroid rows return to the driver to seed the next pass.
-
-Seeding is k-means++ for all fits at once: the next centre of each fit is drawn
-with probability proportional to the squared distance to its nearest centre,
-by an exponential race on a seeded hash (reproducible, partition independent).
+One fit on a few features leaves most of a cluster idle between its short passes,
+so a sweep submits several fits at once from driver threads, as MLlib's own
+cross-validation does.  All of them read the same cached points; only centres
+reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CENTROIDS = T.StructType(
-    [
-        T.StructField("k", T.IntegerType()),
-        T.StructField("restart", T.IntegerType()),
-        T.StructField("cents", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    ]
-)
-
-
-INF = float("inf")
-
-
-def _flat_centres(fits: DataFrame, dims: int, slots: int) -> DataFrame:
-    """The (small) centre table with one column per centre coordinate, ``c{j}_{i}``.
-
-    Missing slots (fits with fewer centres) are NULL and never win.
-    """
-    cols = [
-        F.when(F.size("cents") > j, F.col("cents")[j][i]).alias(f"c{j}_{i}") for j in range(slots) for i in range(dims)
-    ]
-    return fits.select(*[c for c in fits.columns if c != "cents"], *cols)
-
-
-def _with_nearest(df: DataFrame, dims: int, slots: int) -> DataFrame:
-    """Add ``_min`` (squared distance to the nearest centre) and ``cluster`` (its slot).
-
-    Plain column arithmetic in two projections: per-slot distances first, then the
-    minimum and its lowest index, so generated code stays small.
-    """
-    xs = [F.col("x")[i].alias(f"_x{i}") for i in range(dims)]
-    base = df.select("*", *xs)
-    dist_cols = []
-    for j in range(slots):
-        d = None
-        for i in range(dims):
-            diff = F.col(f"_x{i}") - F.col(f"c{j}_{i}")
-            d = diff * diff if d is None else d + diff * diff
-        dist_cols.append(F.coalesce(d, F.lit(INF)).alias(f"_d{j}"))
-    with_d = base.select("*", *dist_cols)
-    best = F.least(*[F.col(f"_d{j}") for j in range(slots)]) if slots > 1 else F.col("_d0")
-    with_min = with_d.withColumn("_min", best)
-    idx = F.coalesce(*[F.when(F.col(f"_d{j}") == F.col("_min"), F.lit(j)) for j in range(slots)])
-    drop = [f"_x{i}" for i in range(dims)] + [f"_d{j}" for j in range(slots)]
-    drop += [f"c{j}_{i}" for j in range(slots) for i in range(dims)]
-    return with_min.withColumn("cluster", idx.cast("int")).drop(*drop)
 
-
-def _uniform(seed: int, *parts: Column) -> Column:
-    """A reproducible uniform in (0, 1] from a hash of the seed and ``parts``."""
-    h = F.xxhash64(F.lit(seed), *parts)
-    return (F.pmod(h, F.lit(2**52)).cast("double") + 1.0) / float(2**52)
-
-
-def _fits_df(spark, fits: dict[tuple[int, int], list[list[float]]]) -> DataFrame:
-    rows = [(k, r, cents) for (k, r), cents in fits.items()]
-    return spark.createDataFrame(rows, CENTROIDS)
-
-
-def seed_kmeans_pp(points: DataFrame, ks: Sequence[int], restarts: int, seed: int) -> dict:
-    """k-means++ seeds for every (k, restart), one data pass per added centre."""
-    spark = points.sparkSession
-    groups = spark.createDataFrame([(int(k), r) for k in ks for r in range(restarts)], "k int, restart int")
-    first = (
-        points.crossJoin(F.broadcast(groups))
-        .groupBy("k", "restart")
-        .agg(F.min_by("x", F.xxhash64(F.lit(seed), "k", "restart", "_id")).alias("c"))
-        .collect()
-    )
-    fits = {(r["k"], r["restart"]): [list(r["c"])] for r in first}
-    for step in range(1, max(ks)):
-        growing = {g: c for g, c in fits.items() if g[0] > step}
-        if not growing:
-            break
-        dims = len(next(iter(growing.values()))[0])
-        cur = _flat_centres(_fits_df(spark, growing), dims, step)
-        race = -F.log(_uniform(seed + step, "k", "restart", "_id")) / F.col("_d2")
-        picks = (
-            _with_nearest(points.crossJoin(F.broadcast(cur)), dims, step)
-            .withColumnRenamed("_min", "_d2")
-            .where(F.col("_d2") > 0)
-            .groupBy("k", "restart")
-            .agg(F.min_by("x", race).alias("c"))
-            .collect()
-        )
-        chosen = {(r["k"], r["restart"]): list(r["c"]) for r in picks}
-        for g in growing:
-            # With fewer distinct points than k, a fit repeats its last centre.
-            fits[g].append(chosen.get(g, fits[g][-1]))
-    return fits
-
-
-def lloyd_step(points: DataFrame, fits: dict) -> dict:
-    """One assignment + update pass for all fits: new centres, inertia and shift per fit."""
-    spark = points.sparkSession
-    dims = len(next(iter(fits.values()))[0])
-    slots = max(len(c) for c in fits.values())
-    cur = _flat_centres(_fits_df(spark, fits), dims, slots)
-    assigned = _with_nearest(points.crossJoin(F.broadcast(cur)), dims, slots)
-    stats = (
-        assigned.groupBy("k", "restart", "cluster")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("_min").alias("sse"),
-            *[F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(dims)],
-        )
-        .collect()
-    )
-    out = {}
-    for g, cents in fits.items():
-        out[g] = {"cents": [list(c) for c in cents], "inertia": 0.0}
-    for r in stats:
-        g = (r["k"], r["restart"])
-        out[g]["cents"][r["cluster"]] = [r[f"s{i}"] / r["n"] for i in range(dims)]
-        out[g]["inertia"] += r["sse"]
-    for g, cents in fits.items():
-        out[g]["shift"] = sum(sum((a - b) ** 2 for a, b in zip(c0, c1)) for c0, c1 in zip(cents, out[g]["cents"]))
-    return out
+MODEL_SCHEMA = "k int, inertia double, cents array<array<double>>, iterations int, converged boolean"
 
 
 def fit_many(
@@ -149,57 +27,44 @@ def fit_many(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-4,
-    rows_per_partition: int = 1_000_000,
+    parallelism: int = 8,
 ) -> DataFrame:
-    """Best of ``restarts`` fits per k by inertia: ``k, inertia, cents, iterations``.
+    """Best of ``restarts`` fits per k by inertia: ``k, inertia, cents, iterations, converged``.
 
-    ``points`` has ``_id`` and ``x array<double>``.  A fit stops when the squared
-    movement of its centres falls below ``tol`` times the mean feature variance.
-    The inertia reported is that of the final centres.
+    ``points`` has ``_id`` and ``x array<double>``.  A fit has converged when no centre
+    moves by more than ``tol``; ``converged`` is false when ``max_iter`` passes came first.
+    With fewer distinct points than k, a fit has fewer centres; without any point there
+    are no rows.
     """
     spark = points.sparkSession
-    dims = points.select(F.size("x").alias("d")).first()["d"]
-    var = points.agg(
-        F.count(F.lit(1)).alias("n"), *[F.var_pop(F.col("x")[i]).alias(f"v{i}") for i in range(dims)]
-    ).first()
-    # Every pass scans all points: keep them cached, in partitions of about a million rows.
-    points = points.repartition(max(1, -(-var["n"] // rows_per_partition))).persist()
-    threshold = tol * (sum(var[f"v{i}"] or 0.0 for i in range(dims)) / dims)
-    fits = seed_kmeans_pp(points, ks, restarts, seed)
-    active = dict(fits)
-    inertia: dict = {}
-    iterations = {g: 0 for g in fits}
-    for _ in range(max_iter):
-        if not active:
-            break
-        res = lloyd_step(points, active)
-        nxt = {}
-        for g, v in res.items():
-            fits[g] = v["cents"]
-            iterations[g] += 1
-            if v["shift"] > threshold:
-                nxt[g] = v["cents"]
-        active = nxt
-    # Inertia of the final centres, all fits in one pass.
-    final = lloyd_step(points, fits)
-    for g, v in final.items():
-        inertia[g] = v["inertia"]
-    best = {}
-    for (k, r), value in sorted(inertia.items()):
-        if k not in best or value < best[k][0] - 1e-12:
-            best[k] = (value, fits[(k, r)], iterations[(k, r)])
-    points.unpersist()
-    rows = [(int(k), float(v[0]), v[1], int(v[2])) for k, v in sorted(best.items())]
-    return spark.createDataFrame(
-        rows, "k int, inertia double, cents array<array<double>>, iterations int"
-    )
+    vectors = points.select(array_to_vector("x").alias("features")).persist()
+    try:
+        if vectors.isEmpty():
+            return spark.createDataFrame([], MODEL_SCHEMA)
+
+        def fit(task: tuple[int, int]) -> tuple:
+            k, restart = task
+            model = KMeans(k=k, seed=seed + restart, maxIter=max_iter, tol=tol).fit(vectors)
+            done = model.summary
+            centres = [c.tolist() for c in model.clusterCenters()]
+            return k, float(done.trainingCost), centres, int(done.numIter), done.numIter < max_iter
+
+        tasks = [(int(k), r) for k in sorted(ks, reverse=True) for r in range(restarts)]
+        with ThreadPool(min(parallelism, len(tasks))) as pool:
+            fits = pool.map(inheritable_thread_target(spark)(fit), tasks, chunksize=1)
+    finally:
+        vectors.unpersist()
+    best = [min((f for f in fits if f[0] == k), key=lambda f: f[1]) for k in sorted({f[0] for f in fits})]
+    return spark.createDataFrame(best, MODEL_SCHEMA)
 
 
 def assign(points: DataFrame, models: DataFrame, key: str = "_id") -> DataFrame:
     """``k, key, cluster`` for every point and every model (nearest centre, ties to the lowest)."""
-    shape = models.select(F.max(F.size("cents")).alias("s"), F.max(F.size(F.col("cents")[0])).alias("d")).first()
-    cur = _flat_centres(models.select("k", "cents"), shape["d"], shape["s"])
-    return _with_nearest(points.crossJoin(F.broadcast(cur)), shape["d"], shape["s"]).select("k", key, "cluster")
+    squares = F.transform(
+        "cents", lambda c: F.aggregate(F.zip_with("x", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, d: s + d)
+    )
+    measured = points.crossJoin(F.broadcast(models.select("k", "cents"))).select("k", key, squares.alias("_d"))
+    return measured.select("k", key, (F.array_position("_d", F.array_min("_d")) - 1).cast("int").alias("cluster"))
 
 
 def as_points(df: DataFrame, columns: Sequence[str], key: str = "customer_id") -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import money_sum
+from storelens.functions import category_key, money_sum
 from storelens.operators.cleaning import DATE_FROM, DATE_TO
 
 CHECK_ORDER = [
@@ -207,7 +207,7 @@ def dataset_profile(purchases: DataFrame, shoppers: DataFrame, products: DataFra
             [
                 null_date.alias("min_date"),
                 null_date.alias("max_date"),
-                F.count_distinct(F.lower(F.trim("category"))).alias("distinct_categories"),
+                F.count_distinct(category_key("category")).alias("distinct_categories"),
             ],
         ),
         base(
@@ -227,7 +227,7 @@ def duplicate_transactions(purchases: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("loaded_at").alias("versions"),
-            F.count_distinct(everything).alias("_variants"),
+            F.min(everything).eqNullSafe(F.max(everything)).alias("identical"),
             F.min("loaded_at").alias("first_loaded"),
             F.max("loaded_at").alias("last_loaded"),
         )
@@ -236,7 +236,7 @@ def duplicate_transactions(purchases: DataFrame) -> DataFrame:
             "transaction_id",
             "rows",
             "versions",
-            (F.col("_variants") == 1).alias("identical"),
+            "identical",
             "first_loaded",
             "last_loaded",
         )

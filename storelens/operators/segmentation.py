@@ -3,8 +3,7 @@ cluster profiles, segment names and segment reports.
 
 Standardisation broadcasts one row of means and population deviations.  The
 silhouette is measured on a fixed, seeded sample (pairwise distances inside a
-bounded sample only).  k-means runs as batched Lloyd iterations: all
-fits of a k sweep share their data passes (see ``kmeans``).
+bounded sample only).  The k-means fits of a sweep train side by side (see ``kmeans``).
 """
 
 from __future__ import annotations
@@ -162,13 +161,10 @@ def k_sweep(
     """Inertia and sample silhouette per k (best of ``restarts`` fits each).
 
     Returns ``(sweep, models)``: sweep rows ``k, inertia, silhouette, best`` (``best`` marks
-    the first k with the highest silhouette) and the chosen centres per k.  All fits of
-    the sweep share their data passes (:mod:`storelens.operators.kmeans`).
+    the first k with the highest silhouette) and the chosen centres per k.
     """
-    spark = points.sparkSession
     pts = cut_lineage(kmeans.as_points(points, columns, key))
     models = kmeans.fit_many(pts, list(ks), restarts, seed)
-    models = spark.createDataFrame(models.collect(), models.schema)
     labels = kmeans.assign(pts, models).withColumnRenamed("_id", key)
     sil = silhouette(points, labels, columns, sample, seed, key, groups=["k"])
     sweep = models.select("k", "inertia").join(sil.select("k", "silhouette"), on="k", how="left")
@@ -176,6 +172,22 @@ def k_sweep(
     return sweep.withColumn("best", F.row_number().over(w) == 1).orderBy("k"), models
 
 
+def named_segments(
+    points: DataFrame, features: DataFrame, sweep: DataFrame, models: DataFrame, key: str = "customer_id"
+) -> DataFrame:
+    """Profile, name and centre of every cluster of the k that a sweep found best, with its silhouette."""
+    chosen = models.join(sweep.where("best").select("k", "silhouette"), on="k", how="inner")
+    labels = kmeans.assign(kmeans.as_points(points, SEGMENT_FEATURES, key), chosen)
+    labelled = cut_lineage(features.join(labels.select(F.col("_id").alias(key), "cluster"), on=key, how="inner"))
+    centres = chosen.select("silhouette", F.posexplode("cents").alias("cluster", "center"))
+    return (
+        cluster_summary(labelled)
+        .join(segment_names(labelled).select("cluster", "rank", "segment"), on="cluster", how="inner")
+        .join(centres, on="cluster", how="inner")
+        .select("cluster", *SEGMENT_FEATURES, "rfm_total", "size", "rank", "segment", "silhouette", "center")
+    )
+
+
 def segment(
     points: DataFrame,
     ks: Sequence[int] = range(2, 10),

@@ -17,6 +17,7 @@ from storelens.functions import canonical_category
 from storelens.operators import (
     churn,
     cleaning,
+    cohorts,
     dbscan,
     drift,
     explore,
@@ -192,6 +193,16 @@ def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.sales_summary(cleaning.current_purchases(purchases), read_table(spark, data_dir, "products"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers still buy, and how much, in every later month."""
+    return cohorts.cohort_retention(_clean(spark, data_dir))
+
+
+def revenue_by_tier_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the loyalty tier that customers held when they bought."""
+    return cohorts.revenue_by_tier_at_sale(_clean(spark, data_dir), read_table(spark, data_dir, "shoppers"))
+
+
 # ----------------------------------------------------------------------------- daily series
 
 
@@ -275,6 +286,15 @@ def inventory_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def what_if_lowest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 products with the fewest adjusted days of stock under every what-if plan."""
+    shown = ["product_name", "category", "stock_on_hand"]
+    recs = _recommendations(spark, data_dir, keep_lead_time=True)
+    return inventory.lowest_days_of_stock(
+        inventory.inventory_what_if(recs, read_table(spark, data_dir, "scenarios"), keep=shown)
+    )
+
+
 # ----------------------------------------------------------------------------- drift
 
 
@@ -381,6 +401,18 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_series(daily, keys=["category"])
 
 
+def category_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy of the revenue forecast of every product category."""
+    daily = timeseries.daily_sales(_category_daily(spark, data_dir), keys=["category"])
+    pred, _ = forecast.ridge_backtest(forecast.long_series(daily, ["category"]), ["category"])
+    return forecast.forecast_metrics(pred, ["category"])
+
+
+def forecast_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy that the 30-day revenue forecast would have had at every past month end."""
+    return forecast.origin_backtest(cut_lineage(_daily(spark, data_dir)))
+
+
 # ----------------------------------------------------------------------------- segmentation
 
 
@@ -396,6 +428,14 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep
 
 
+def segment_summary_from_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, name and centre of the k-means segments that the silhouette chooses."""
+    feats = cut_lineage(_features(spark, data_dir))
+    points = cut_lineage(segmentation.standardize(feats))
+    sweep, models = segmentation.k_sweep(points)
+    return _written(segmentation.named_segments(points, feats, sweep, models), "cluster_summary")
+
+
 # ----------------------------------------------------------------------------- approximate and history
 
 
@@ -414,28 +454,19 @@ def rfm_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rfm_month_end_snapshots(_clean(spark, data_dir))
 
 
-def leak_free_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn cohort with features from sales before the outcome window only."""
-    clean = _clean(spark, data_dir)
+def _leak_free_features(clean: DataFrame, products: DataFrame) -> DataFrame:
     as_of = clean.agg(F.date_sub(F.max("date"), churn.OUTCOME_DAYS).alias("ref_date"))
-    feats = features.behaviour_before(clean, read_table(spark, data_dir, "products"), as_of)
-    return (
-        churn.churn_labels(clean)
-        .join(feats, on="customer_id", how="left")
-        .select(
-            "customer_id",
-            "frequency",
-            "monetary",
-            "avg_order_value",
-            "online_ratio",
-            "avg_discount_used",
-            "customer_lifetime_days",
-            "category_diversity",
-            "churned",
-        )
+    feats = features.behaviour_before(clean, products, as_of)
+    return churn.churn_labels(clean).join(feats, on="customer_id", how="left").select(
+        "customer_id", *churn.BEHAVIOUR_FEATURES, "churned"
     )
 
 
+def leak_free_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn cohort with features from sales before the outcome window only."""
+    return _leak_free_features(_clean(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
 # ----------------------------------------------------------------------------- churn models
 
 
@@ -460,6 +491,40 @@ def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, test_auc double")
 
 
+def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trained churn model ranks hold-out customers, and their risk bands."""
+    feats = cut_lineage(_features(spark, data_dir))
+    split = churn.stratified_split(churn.churn_labels(_clean(spark, data_dir)))
+    test, everyone = churn.score_held_out(churn.churn_training_table(feats, split, churn.MODEL_FEATURES), feats)
+    return _written(churn.model_report(test, everyone), "churn_metrics")
+
+
+def next_quarter_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn risk of today's active customers in the coming quarter, and the model's hold-out scores."""
+    clean = cut_lineage(_clean(spark, data_dir))
+    products = read_table(spark, data_dir, "products")
+    past = cut_lineage(_leak_free_features(clean, products))
+    training = churn.churn_training_table(
+        past.drop("churned"), churn.stratified_split(past.select("customer_id", "churned")), churn.BEHAVIOUR_FEATURES
+    )
+    today = clean.agg(F.max("date").alias("today"))
+    active = (
+        clean.crossJoin(F.broadcast(today))
+        .where(F.col("date") > F.date_sub("today", churn.OUTCOME_DAYS))
+        .select("customer_id")
+        .distinct()
+    )
+    now = features.behaviour_before(clean, products, today.select(F.date_add("today", 1).alias("ref_date")))
+    test, current = churn.score_held_out(training, now.join(active, on="customer_id", how="left_semi"), churn.BEHAVIOUR_FEATURES)
+    scores = test.withColumn("kind", F.lit("test")).unionByName(
+        current.withColumns({"kind": F.lit("current"), "churned": F.lit(None).cast("int")})
+    )
+    return _written(
+        scores.select("kind", "customer_id", "churn_probability", churn.risk_band().alias("churn_risk"), "churned"),
+        "next_quarter_churn_risk",
+    )
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean test-AUC drop when each churn feature is shuffled: ten repeats, top twelve."""
     checkpoint_root(spark)

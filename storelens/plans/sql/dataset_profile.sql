@@ -11,7 +11,7 @@ FROM shoppers
 UNION ALL
 SELECT 'products', count(*),
     CAST(count(*) * 5 - count(product_id) - count(product_name) - count(category) - count(price) - count(cost) AS BIGINT),
-    NULL, NULL, count(DISTINCT lower(trim(category)))
+    NULL, NULL, count(DISTINCT lower(regexp_replace(trim(category), ' +', ' ', 'g')))
 FROM products
 UNION ALL
 SELECT 'stock_levels', count(*),

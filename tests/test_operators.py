@@ -264,6 +264,67 @@ def test_dbscan_matches_brute_force(spark):
     assert got == _brute_dbscan(pts, 0.5, 5)
 
 
+def test_dbscan_follows_long_chains_past_an_extreme_point(spark):
+    """A chain of 300 hops in shuffled order is one cluster, and so is a dense heap beside an outlier."""
+    order = random.Random(5).sample(range(300), 300)
+    rows = [(f"c{name:03d}", 0.4 * step, 0.0) for step, name in enumerate(order)]
+    rows += [(f"h{i:03d}", 500.0 + i * 1e-4, 50.0) for i in range(200)] + [("x", 1e6, 1e6)]
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double")
+    found = {r["customer_id"]: (r["cluster"], r["is_core"]) for r in dbscan.dbscan(df, ["a", "b"], 0.5, 3).collect()}
+    assert found.pop("x") == (-1, False)
+    assert {v[0] for k, v in found.items() if k[0] == "c"} == {0}
+    assert {v for k, v in found.items() if k[0] == "h"} == {(1, True)}
+    assert sum(not core for _, core in found.values()) == 2  # the ends of the chain
+
+
+def test_kmeans_segments_are_profiles_of_the_nearest_centre(spark):
+    names = segmentation.SEGMENT_FEATURES
+    rnd = random.Random(6)
+    rows = [(f"c{i}", *[10.0 * (i % 3) + rnd.gauss(0, 0.5) for _ in names], 3 + i % 3) for i in range(90)]
+    feats = spark.createDataFrame(rows, ["customer_id", *names, "rfm_total"])
+    points = segmentation.standardize(feats)
+    sweep, models = segmentation.k_sweep(points, ks=[2, 3, 4], restarts=2)
+    got = segmentation.named_segments(points, feats, sweep, models).collect()
+    assert sorted(r["size"] for r in got) == [30, 30, 30]
+    assert {r["rfm_total"]: r["segment"] for r in got} == {
+        5.0: "Champions", 4.0: "Loyal Customers", 3.0: "Potential Loyalists"
+    }
+    assert len({r["silhouette"] for r in got}) == 1 and got[0]["silhouette"] > 0.8
+    z = {r["customer_id"]: [r[c] for c in names] for r in points.collect()}
+    for r in got:
+        members = [v for v in z.values() if min(got, key=lambda s: math.dist(s["center"], v)) is r]
+        assert len(members) == r["size"] and np.allclose(np.mean(members, axis=0), r["center"], atol=0.01)
+
+
+def test_churn_model_report_adds_up(spark):
+    rnd = random.Random(7)
+    rows = [(f"c{i}", i % 2, "test" if i % 5 == 0 else "train", 1.0, 3.0 * (i % 2) + rnd.random() * 4) for i in range(400)]
+    training = spark.createDataFrame(rows, "customer_id string, churned int, split string, weight double, frequency double")
+    test, everyone = churn.score_held_out(training, training, ["frequency"], trees=5)
+    r = churn.model_report(test, everyone).first()
+    assert r["test_customers"] == r["low_risk"] + r["medium_risk"] + r["high_risk"] == 80
+    assert r["test_churned"] == r["low_churned"] + r["medium_churned"] + r["high_churned"] == 40
+    assert r["auc"] > 0.8 and r["precision_top20"] > 0.9 and r["churn_rate_pct"] == 50.0 and r["high_risk_customers"] > 0
+
+    one_class = training.withColumn("churned", F.lit(0))
+    r = churn.model_report(*churn.score_held_out(one_class, training, ["frequency"])).first()
+    assert r["test_customers"] == 80 and r["test_churned"] == 0
+    assert [r[c] for c in ("auc", "precision_top20", "low_risk", "high_churned", "high_risk_customers")] == [None] * 5
+
+
+def test_later_sales_do_not_change_a_past_forecast(spark):
+    start = dt.date(2023, 1, 1)
+    series = [(start + dt.timedelta(days=i), 1000.0 + 100 * (i % 7) + i) for i in range(460)]
+    schema = "date date, revenue double"
+    full = {r["origin"]: r for r in forecast.origin_backtest(spark.createDataFrame(series, schema)).collect()}
+    assert sorted(full) == [dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+    assert all(r["rows"] == 30 and r["mape"] < 12 and r["passed"] and r["mae"] <= r["rmse"] for r in full.values())
+    changed = [(d, v if d <= dt.date(2024, 1, 30) else 5 * v) for d, v in series]
+    again = {r["origin"]: r for r in forecast.origin_backtest(spark.createDataFrame(changed, schema)).collect()}
+    first = dt.date(2023, 12, 31)
+    assert tuple(again[first]) == pytest.approx(tuple(full[first]))
+
+
 def test_inventory_rules_for_products_without_sales(spark):
     from storelens.operators import inventory
 

@@ -6,12 +6,15 @@ very many sales is no heavier in the later steps than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import canonical_tier
 
-CENTS = F.round(F.col("revenue") * 100).cast("long")
+
+def _cents() -> Column:
+    """Exact revenue sum in whole cents."""
+    return F.sum(F.round(F.col("revenue") * 100).cast("long")).alias("cents")
 
 
 def cohort_retention(clean: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     A cohort is the month of a customer's first clean sale.  Sales without a customer only
     tell how far the months run.  Months without purchases show zero.
     """
-    monthly = clean.groupBy("customer_id", F.trunc("date", "month").alias("month")).agg(F.sum(CENTS).alias("cents"))
+    monthly = clean.groupBy("customer_id", F.trunc("date", "month").alias("month")).agg(_cents())
     own = Window.partitionBy("customer_id")
     joined = F.when(F.col("customer_id").isNotNull(), F.min("month").over(own)).alias("cohort_month")
     per_month = monthly.select(joined, "month", "cents").groupBy("cohort_month", "month").agg(
@@ -66,7 +69,7 @@ def revenue_by_tier_at_sale(clean: DataFrame, shoppers: DataFrame) -> DataFrame:
 
     Sales before a customer's first record, or without a known customer, count as 'Unknown'.
     """
-    daily = clean.groupBy("customer_id", "date").agg(F.sum(CENTS).alias("cents"), F.count(F.lit(1)).alias("sales"))
+    daily = clean.groupBy("customer_id", "date").agg(_cents(), F.count(F.lit(1)).alias("sales"))
     periods = tier_periods(shoppers).withColumnRenamed("customer_id", "holder")
     in_force = (
         (F.col("customer_id") == F.col("holder"))

@@ -8,6 +8,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
 
+def state_path(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps its state for the input ``source``: the same path in every run, so that runs resume."""
+    return work_path(spark, job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

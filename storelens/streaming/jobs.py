@@ -21,42 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.cleaning import DATE_FROM, DATE_TO
-from storelens.session import fresh_work_path
-from storelens.sources import read_table
-from storelens.sources.landing import land_by_load_day, read_landed_stream
+from storelens.session import state_path
+from storelens.sources.commits import CommitLog
+from storelens.sources.landing import read_landed_stream
+from storelens.sources.tables import table_path
 from storelens.streaming.transactions import TransactionLedger, clean_rule, revenue_positive
 
-SNAPSHOT_LOG = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("snapshot", T.StringType())]
-)
-
 
 def publish_snapshots(root: str):
     """foreachBatch writer: each batch's full result becomes a new committed snapshot."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         snapshot = f"{root}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
         batch.write.mode("errorifexists").parquet(snapshot)
-        spark.createDataFrame([(int(batch_id), snapshot)], SNAPSHOT_LOG).coalesce(1).write.mode("append").parquet(
-            f"{root}/_commits"
-        )
+        CommitLog(batch.sparkSession, root).add(int(batch_id), {"rows": snapshot})
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot under ``root`` (empty when nothing was committed)."""
-    try:
-        rows = spark.read.schema(SNAPSHOT_LOG).parquet(f"{root}/_commits").orderBy(F.desc("batch_id")).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            rows = []
-        else:
-            raise
-    if not rows:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(rows[0]["snapshot"])
+    newest = CommitLog(spark, root).latest()
+    return spark.read.schema(schema).parquet(newest["folders"]["rows"]) if newest else spark.createDataFrame([], schema)
 
 
 def run_stream(source: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
@@ -136,25 +122,23 @@ def quality_stream(spark: SparkSession, landing: str, work: str, files_per_trigg
 # ----------------------------------------------------------------------------- jobs over a table folder
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """Backfill a landing folder from the purchases table and pick a work folder."""
-    landing = land_by_load_day(read_table(spark, data_dir, "purchases"), fresh_work_path(spark, f"{name}-landing"))
-    return landing, fresh_work_path(spark, name)
+def _source_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+    """The purchases files, which the stream reads as they arrive, and the job's lasting work folder."""
+    # Spark streams a table that is a single file only when the path is a pattern.
+    folder, name = table_path(data_dir, "purchases").rsplit("/", 1)
+    return f"{folder}/{{{name}}}", state_path(spark, job, data_dir)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and transaction counts kept current as purchases stream in."""
-    landing, work = _replay(spark, data_dir, "daily_revenue")
-    return daily_revenue_stream(spark, landing, work)
+    return daily_revenue_stream(spark, *_source_and_state(spark, data_dir, "daily_revenue"))
 
 
 def streaming_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer first and last purchase dates, purchase count and spend from the stream."""
-    landing, work = _replay(spark, data_dir, "customer_rfm")
-    return customer_rfm_stream(spark, landing, work)
+    return customer_rfm_stream(spark, *_source_and_state(spark, data_dir, "customer_rfm"))
 
 
 def streaming_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking the sales row rules per load day, counted as the stream arrives."""
-    landing, work = _replay(spark, data_dir, "quality_counts")
-    return quality_stream(spark, landing, work)
+    return quality_stream(spark, *_source_and_state(spark, data_dir, "quality_counts"))

@@ -10,7 +10,7 @@ and whether it counts.  Each micro-batch (``foreachBatch``):
    retracts the stored contribution (if it counted) and adds its own (if it
    counts); exact copies and older versions change nothing;
 3. writes the new state and the updated aggregate as new snapshot folders and
-   appends one commit record ``(batch_id, state, output)``.
+   adds one record that names both.
 
 A replayed batch whose commit record exists is skipped, and uncommitted
 snapshot folders are ignored, so restarts neither lose nor double count.  Revenue
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.cleaning import latest_per_key
+from storelens.sources.commits import CommitLog
 
 STATE_SCHEMA = T.StructType(
     [
@@ -41,14 +42,6 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-COMMITS = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("output", T.StringType()),
-    ]
-)
-
 
 def revenue_positive() -> Column:
     """Daily-revenue rule: revenue > 0 and quantity > 0 (NULL fails), any date."""
@@ -70,7 +63,7 @@ class TransactionLedger:
 
     def __init__(self, spark: SparkSession, root: str, rule: Column, keys: Sequence[str]):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, root)
         self.rule = rule
         self.keys = list(keys)
         fields = {f.name: f for f in STATE_SCHEMA.fields}
@@ -79,40 +72,22 @@ class TransactionLedger:
             + [T.StructField("cents", T.LongType()), T.StructField("rows", T.LongType())]
         )
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-
-    def last(self):
-        log = self._commits()
-        if log is None:
-            return None
-        rows = log.orderBy(F.desc("batch_id")).limit(1).collect()
-        return rows[0] if rows else None
-
-    def committed(self, batch_id: int) -> bool:
-        log = self._commits()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def _rows(self, part: str, schema: T.StructType) -> DataFrame:
+        newest = self.log.latest()
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(newest["folders"][part])
 
     def state(self) -> DataFrame:
-        last = self.last()
-        if last is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(last["state"])
+        return self._rows("state", STATE_SCHEMA)
 
     def output(self) -> DataFrame:
-        last = self.last()
-        if last is None:
-            return self.spark.createDataFrame([], self.output_schema)
-        return self.spark.read.schema(self.output_schema).parquet(last["output"])
+        return self._rows("output", self.output_schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch (idempotent per ``batch_id``)."""
-        if self.committed(batch_id):
+        newest = self.log.latest()
+        if newest and newest["version"] >= batch_id:
             return
         incoming = latest_per_key(
             batch.select(
@@ -152,14 +127,12 @@ class TransactionLedger:
                 .where(F.col("rows") != 0)
             )
             tag = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-            state_path, output_path = f"{self.root}/state/batch={tag}", f"{self.root}/output/batch={tag}"
+            state_path, output_path = f"{self.log.path}/state/batch={tag}", f"{self.log.path}/output/batch={tag}"
             new_state.write.mode("errorifexists").parquet(state_path)
             new_output.write.mode("errorifexists").parquet(output_path)
         finally:
             changed.unpersist()
-        self.spark.createDataFrame([(int(batch_id), state_path, output_path)], COMMITS).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_commits")
+        self.log.add(int(batch_id), {"state": state_path, "output": output_path})
 
     def writer(self) -> Callable[[DataFrame, int], None]:
         return lambda batch, batch_id: self.apply(batch, batch_id)

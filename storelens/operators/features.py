@@ -236,13 +236,13 @@ def rfm_month_end_snapshots(clean: DataFrame) -> DataFrame:
     customer's months give the snapshot values, and edges are computed per month end
     over that snapshot's customers.
     """
-    rows = clean.where(F.col("customer_id").isNotNull())
-    monthly = rows.groupBy("customer_id", F.last_day("date").alias("month_end")).agg(
+    everyone = clean.groupBy("customer_id", F.last_day("date").alias("month_end")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.round(F.col("revenue") * 100).cast("long")).alias("_cents"),
         F.max("date").alias("_last"),
     )
-    span = monthly.agg(F.max("month_end").alias("_hi"))
+    span = everyone.agg(F.max("month_end").alias("_hi"))  # sales without a customer count as months too
+    monthly = everyone.where(F.col("customer_id").isNotNull())
     firsts = monthly.groupBy("customer_id").agg(F.min("month_end").alias("_first")).crossJoin(F.broadcast(span))
     grid = firsts.select(
         "customer_id",

@@ -28,8 +28,8 @@ Span = tuple[str, int, int]
 
 LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-DOTTED = re.compile(r"[0-9][0-9.]*\.[0-9.]*[0-9]")
-IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
+#: Starts only where a run of digits does, so that long runs are read once.
+IP = re.compile(r"([0-9](?<![0-9]{2})[0-9]*+)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -58,16 +58,15 @@ def _emails(text: str, at_sign: re.Pattern, domain: re.Pattern) -> Iterator[Span
         host = domain.match(text, sign.end()) if name else None
         if host:
             yield "email", sign.start() - name, host.end()
-            free = host.end()
+        free = (host or sign).end()
 
 
 def strict_spans(text: str) -> list[Span]:
     """Spans in strict format by kind, leftmost first and without overlap inside a kind."""
     spans = list(_emails(text, re.compile("@"), DOMAIN)) if "@" in text else []
-    for run in DOTTED.finditer(text):
-        for m in IP.finditer(text, run.start(), run.end()):
-            if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.groups()):
-                spans.append(("ip", m.start(), m.end()))
+    for m in IP.finditer(text):
+        if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.groups()):
+            spans.append(("ip", m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = _digits(m[0])
         if 16 <= len(digits) <= 19 and passes_luhn(digits):
@@ -112,19 +111,26 @@ class SpanModel:
         """Selected proposals that overlap neither a strict span nor a better proposal."""
         if not self.thresholds:
             return []
-        free = [s for s in proposals(text) if s[0] in self.thresholds and not _touches(s, strict)]
+        used = _covered(text, strict)
+        free = [s for s in proposals(text) if s[0] in self.thresholds and 1 not in used[s[1] : s[2]]]
         if not free:
             return []
         scores = self.trees.probability(np.array([features(text, s) for s in free], float))
         taken: list[Span] = []
         for score, span in sorted(zip(scores.tolist(), free, strict=True), key=lambda x: (-x[0], x[1])):
-            if score >= self.thresholds[span[0]] and not _touches(span, taken):
+            kind, start, end = span
+            if score >= self.thresholds[kind] and 1 not in used[start:end]:
                 taken.append(span)
+                used[start:end] = b"\1" * (end - start)
         return taken
 
 
-def _touches(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+def _covered(text: str, spans: list[Span]) -> bytearray:
+    """One for each character of ``text`` inside a span, else zero."""
+    marks = bytearray(len(text))
+    for _, start, end in spans:
+        marks[start:end] = b"\1" * (end - start)
+    return marks
 
 
 def fit_spans(texts: list[str], precision: float = 0.98) -> SpanModel:
@@ -137,9 +143,10 @@ def fit_spans(texts: list[str], precision: float = 0.98) -> SpanModel:
     rows, truth, kinds, apart = [], [], [], []
     for n, text in enumerate(texts):
         strict = strict_spans(text)
+        covered = {kind: _covered(text, [s for s in strict if s[0] == kind]) for kind in KINDS}
         for span in proposals(text):
             rows.append(features(text, span))
-            truth.append(_touches(span, [s for s in strict if s[0] == span[0]]))
+            truth.append(1 in covered[span[0]][span[1] : span[2]])
             kinds.append(span[0])
             apart.append(n % 5 == 0)
     x, y, held, kind = np.array(rows, float), np.array(truth, float), np.array(apart, bool), np.array(kinds)

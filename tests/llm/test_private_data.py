@@ -49,6 +49,13 @@ def test_strict_spans_match_the_plain_patterns():
     assert found > 2000
 
 
+def test_very_long_texts_take_linear_time():
+    crowded = "me@x.org 10.0.0.1 " * 50_000
+    assert len(job.strict_spans(crowded)) == 100_000
+    assert job.SpanModel(None, {"card": 0.5}).added(crowded, job.strict_spans(crowded)) == []
+    assert job.strict_spans("7" * 300_000 + "." + "a@" * 100_000) == []
+
+
 def made_up(rng, i):
     """A sentence that may hold an address or number, sometimes in unusual spelling."""
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))

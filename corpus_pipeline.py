@@ -22,10 +22,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
+    """The document with the smallest doc_id of each near-duplicate group, once if its row is repeated."""
     groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("first"))
+    first = stored(first.agg(F.count("*").alias("times")), "first-documents")
+    chosen = lambda ids: docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    return chosen(first.where("times = 1")).union(chosen(first.where("times > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

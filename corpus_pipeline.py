@@ -26,7 +26,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     groups = near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("first"))
     first = stored(first.agg(F.count("*").alias("times")), "first-documents")
-    chosen = lambda ids: docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    chosen = lambda ids: docs.join(ids, docs["doc_id"].eqNullSafe(ids["first"]), "left_semi")
     return chosen(first.where("times = 1")).union(chosen(first.where("times > 1")).dropDuplicates(["doc_id", "text"]))
 
 

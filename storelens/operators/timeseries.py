@@ -43,16 +43,20 @@ def weekday(c: Column | str) -> Column:
     return F.weekday(F.col(c) if isinstance(c, str) else c)
 
 
-def daily_sales(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue per (key,) date with sales, trailing 7- and 30-row means and calendar columns."""
+def daily_totals(clean: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+    """Revenue, exact to the cent, and the sums of whole-number columns per (key,) date with sales."""
+    revenue = F.sum(F.round(F.col("revenue") * 100).cast("long")).cast("double") / 100.0
+    return clean.groupBy(*keys, "date").agg(revenue.alias("revenue"), *[F.sum(c).cast("long").alias(c) for c in sums])
+
+
+def daily_sales(clean: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+    """Totals per (key,) date with sales, trailing 7- and 30-row revenue means and calendar columns."""
     keys = list(keys)
-    per_day = clean.groupBy(*keys, "date").agg(
-        (F.sum(F.round(F.col("revenue") * 100).cast("long")).cast("double") / 100.0).alias("revenue")
-    )
-    return per_day.select(
+    return daily_totals(clean, keys, sums).select(
         *keys,
         "date",
         "revenue",
+        *sums,
         trailing(F.avg, "revenue", 7, keys).alias("rolling_7d"),
         trailing(F.avg, "revenue", 30, keys).alias("rolling_30d"),
         F.month("date").alias("month"),

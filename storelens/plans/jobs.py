@@ -376,34 +376,31 @@ def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+    """Daily sales per category; sales are added up per product and day before products join."""
+    totals = timeseries.daily_totals(_clean(spark, data_dir), ["product_id"], ["quantity"])
     cats = read_table(spark, data_dir, "products").select(
         "product_id", canonical_category("category").alias("category")
     )
-    return clean.join(cats, on="product_id", how="inner").where(F.col("category").isNotNull())
+    rows = totals.join(cats, on="product_id", how="inner").where(F.col("category").isNotNull())
+    return timeseries.daily_sales(rows, keys=["category"], sums=["quantity"])
 
 
 def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, units and trailing means per product category."""
-    rows = _category_daily(spark, data_dir)
-    daily = timeseries.daily_sales(rows, keys=["category"])
-    units = rows.groupBy("category", "date").agg(F.sum("quantity").cast("long").alias("units"))
-    return daily.join(units, on=["category", "date"], how="inner").select(
-        "category", "date", "revenue", "units", "rolling_7d", "rolling_30d"
+    return _category_daily(spark, data_dir).select(
+        "category", "date", "revenue", F.col("quantity").alias("units"), "rolling_7d", "rolling_30d"
     )
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-ridge back-test and 30-day recursive forecast for every category series."""
-    daily = timeseries.daily_sales(_category_daily(spark, data_dir), keys=["category"]).select(
-        "category", "date", "revenue"
-    )
+    daily = _category_daily(spark, data_dir).select("category", "date", "revenue")
     return forecast.forecast_series(daily, keys=["category"])
 
 
 def category_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the revenue forecast of every product category."""
-    daily = timeseries.daily_sales(_category_daily(spark, data_dir), keys=["category"])
+    daily = _category_daily(spark, data_dir).drop("quantity")
     pred, _ = forecast.ridge_backtest(forecast.long_series(daily, ["category"]), ["category"])
     return forecast.forecast_metrics(pred, ["category"])
 
@@ -527,8 +524,7 @@ def next_quarter_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean test-AUC drop when each churn feature is shuffled: ten repeats, top twelve."""
-    checkpoint_root(spark)
-    training = _churn_training(spark, data_dir, churn.MODEL_FEATURES).persist()
+    training = cut_lineage(_churn_training(spark, data_dir, churn.MODEL_FEATURES))
     model = churn.fit_churn_model(training)
     test = training.where(F.col("split") == "test")
     return churn.permutation_importance(model, test)

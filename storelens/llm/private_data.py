@@ -3,8 +3,9 @@
 Strict formats are always taken. Beside them, generous generators propose
 everything that resembles such data, also in unusual spelling, and overlapping
 proposals are allowed. Boosted trees judge each proposal by its format and its
-surroundings; a threshold per kind, calibrated on documents that were not
-learned from, selects what is added.
+surroundings; they learn from strict spans rewritten in unusual spelling where
+they stand. A threshold per kind, calibrated on documents that were not learned
+from, selects what is added.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 AT_SIGN = re.compile(r" ?(?:@|\(at\)|\[at\]) ?")
-LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)+")
+DOT = r" ?(?:\.|\((?:dot|\.)\)|\[(?:dot|\.)\]) ?"
+LOOSE_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+")
+LOOSE_IP = re.compile(rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{DOT}|-)[0-9]{{1,3}}){{3}}(?![0-9])")
 NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[ ().:/-]{0,2}[0-9]){6,}")
 CUES = re.compile(r"mail|contact|call|phone|tel|fax|card|visa|iban|ip\b|host|address", re.IGNORECASE)
 CODES = re.compile(r"[=#\"'_/\\]|version|isbn|order|id\b", re.IGNORECASE)
@@ -78,12 +81,33 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Everything that resembles private data; a number is proposed as every kind it may be."""
-    spans = list(_emails(text, AT_SIGN, LOOSE_DOMAIN))
+    # A full stop may end the address or belong to it, so both readings are proposed.
+    spans = [*_emails(text, AT_SIGN, LOOSE_DOMAIN), *_emails(text, AT_SIGN, DOMAIN)]
+    spans += [("ip", m.start(), m.end()) for m in LOOSE_IP.finditer(text)]
     for m in NUMBER.finditer(text):
         digits = len(_digits(m[0]))
         kinds = [("ip", digits <= 12 and len(re.findall("[0-9]+", m[0])) == 4), ("card", digits >= 13), ("phone", digits <= 15)]
         spans += [(kind, m.start(), m.end()) for kind, may_be in kinds if may_be]
-    return spans
+    return list(dict.fromkeys(spans))
+
+
+def loose_spellings(kind: str, own: str) -> list[str]:
+    """Unusual spellings of a strict span."""
+    if kind == "email":
+        name, host = own.split("@")
+        signs = [("(at)", "."), (" (at) ", "."), ("[at]", "[dot]"), (" [at] ", " [dot] "), (" (at) ", " (dot) "), (" @ ", "."), ("@", "[.]")]
+        return [name + at + host.replace(".", dot) for at, dot in signs]
+    groups = re.findall("[0-9]+", own)
+    if kind == "ip":
+        return [dot.join(groups) for dot in ("[.]", "(.)", "[dot]", " (dot) ", " . ", ". ", "-")]
+    if kind == "card":
+        digits = _digits(own)
+        return [mark.join(re.findall("[0-9]{1,4}", digits)) for mark in (".", "/", "  ", "- ", ":")]
+    spelled = [own[1:], "00" + own[1:], *(mark.join(groups) for mark in (" ", ".", "-", "/", ""))]
+    if sum(map(len, groups[1:])) >= 7:  # without the country's code
+        spelled += [mark.join(groups[1:]) for mark in (" ", ".", "-", "/", "")]
+        spelled.append(f"({groups[1]}) " + "-".join(groups[2:]))
+    return spelled
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -133,23 +157,53 @@ def _covered(text: str, spans: list[Span]) -> bytearray:
     return marks
 
 
-def fit_spans(texts: list[str], precision: float = 0.98) -> SpanModel:
-    """Learn from strict spans which proposals are private data.
+def _rewritten(text: str, span: Span) -> Iterator[tuple[Span, list[float], bool]]:
+    """Proposals on loose spellings of a strict span where it stands, and whether kind and extent are right."""
+    kind, start, end = span
+    before, after = text[max(0, start - 60) : start], text[end : end + 60]
+    for own in loose_spellings(kind, text[start:end]):
+        changed, right = before + own + after, (kind, len(before), len(before) + len(own))
+        used = _covered(changed, strict_spans(changed))
+        for found in proposals(changed):
+            if found[1] < right[2] and found[2] > right[1] and 1 not in used[found[1] : found[2]]:
+                yield found, features(changed, found), found == right
 
-    A proposal counts as true if it meets a strict span of its kind. Every fifth
-    text is kept for calibration: a kind's threshold is the lowest score from
-    which at least ``precision`` of its proposals there are true.
+
+def fit_spans(texts: list[str], precision: float = 0.98) -> SpanModel:
+    """Learn from loose spellings of strict spans which proposals are private data.
+
+    What else resembles private data in the texts is of unknown truth. Trees that
+    tell it from the rewritten spans come first: what they score far below every
+    rewritten span of its kind counts as false, and the rest is left out, as it
+    may well be private. Every fifth text is kept for calibration: a kind's
+    threshold is the lowest score from which at least ``precision`` of its
+    proposals there are true.
     """
-    rows, truth, kinds, apart = [], [], [], []
+    rows, truth, kinds, apart, unknown = [], [], [], [], []
+
+    def add(span: Span, row: list[float], true: bool, n: int, unsure: bool) -> None:
+        for column, value in zip((rows, truth, kinds, apart, unknown), (row, true, span[0], n % 5 == 0, unsure), strict=True):
+            column.append(value)
+
     for n, text in enumerate(texts):
         strict = strict_spans(text)
-        covered = {kind: _covered(text, [s for s in strict if s[0] == kind]) for kind in KINDS}
+        used = _covered(text, strict)
+        for span in strict[:: 1 + len(strict) // 50]:  # one crowded text does not outweigh the others
+            for found, row, right in _rewritten(text, span):
+                add(found, row, right, n, False)
         for span in proposals(text):
-            rows.append(features(text, span))
-            truth.append(1 in covered[span[0]][span[1] : span[2]])
-            kinds.append(span[0])
-            apart.append(n % 5 == 0)
-    x, y, held, kind = np.array(rows, float), np.array(truth, float), np.array(apart, bool), np.array(kinds)
+            if 1 not in used[span[1] : span[2]]:
+                add(span, features(text, span), False, n, True)
+    x, y, held, kind, unsure = np.array(rows, float), np.array(truth, float), np.array(apart, bool), np.array(kinds), np.array(unknown, bool)
+    if len(np.unique(y[~held])) < 2:
+        return SpanModel()
+    first = BoostedTrees().fit(x[~held], y[~held]).probability(x)
+    known = ~unsure
+    for name in KINDS:
+        sure = (kind == name) & (y == 1) & held
+        if sure.any():
+            known |= (kind == name) & (first < first[sure].min() / 2)
+    x, y, held, kind = x[known], y[known], held[known], kind[known]
     if len(np.unique(y[~held])) < 2:
         return SpanModel()
     model = SpanModel(BoostedTrees().fit(x[~held], y[~held]))

@@ -75,6 +75,25 @@ def test_trees_add_unusual_spellings_only():
     assert model.trees is not None and job.proposals(text) == [("email", 8, 33)]
 
 
+def test_unusual_spellings_are_added_however_common():
+    rng = np.random.default_rng(2)
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    # Loose spellings are as common in the sample as strict ones.
+    loose = lambda i: [f"mail to eva{i} (at) mail.example.com now", f"call (555) {digits(3)}-{digits(4)} now"][i % 2]
+    texts = [made_up(rng, i // 2) if i % 2 else f"Some words first. {loose(i // 2)}" for i in range(3000)]
+    model = job.fit_spans(texts)
+    for i in range(3000, 3200):
+        text = made_up(rng, i)
+        assert model.added(text, job.strict_spans(text)) == []
+        for kind, start, end in job.strict_spans(text):
+            for own in job.loose_spellings(kind, text[start:end]):
+                changed = text[:start] + own + text[end:]
+                if not job.strict_spans(changed):
+                    assert model.added(changed, []) == [(kind, start, start + len(own))], changed
+    text = "mail to ben77 (at) mail.example.com. Thanks"
+    assert [text[a:b] for _, a, b in model.added(text, [])] == ["ben77 (at) mail.example.com"]
+
+
 def test_report_and_redaction(spark):
     rows = [(1, "é x.y@ex.org and +1 555 123 4567.", 3), (2, None, None), (3, "", 1), (None, "plain", 2), (1, "1.2.3.4", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, all_spans int")

@@ -1,6 +1,8 @@
 """Packs documents into fixed-length training sequences beside related ones.
 
-Documents are taken shard by shard. A shard is indexed by an inverted BM25 index
+Landmarks, documents drawn from the whole corpus, bring related documents together:
+each document goes to the landmark with the best BM25 score for its terms, and
+neighbouring landmarks share a shard. A shard is indexed by an inverted BM25 index
 over its token ids; term weights use document frequencies of the whole corpus. A
 seed document asks the index for its nearest unused neighbours, which fill its
 window in order. The neighbour that overflows is cut, and its rest seeds the
@@ -24,10 +26,79 @@ from storelens.llm.tokens import encoder
 
 #: BM25's usual constants: saturation of repeated terms and weight of the length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: Landmarks for each shard, so that the documents of one landmark mostly fit a shard.
+LANDMARKS = 8
 
 
-def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): each text's token ids and ``end_id``, as unsigned 32-bit integers."""
+class Landmarks:
+    """Finds the landmark most related to a document, in two steps.
+
+    About the square root of all landmarks head a branch each. A document is scored
+    against the heads, then against the landmarks of the best head's branch.
+    """
+
+    def __init__(self, documents: list[np.ndarray]):
+        terms = [np.unique(d) for d in documents]
+        seen = np.bincount(np.concatenate(terms)) if terms else np.zeros(1)
+        self.weights = np.log(1 + (len(terms) - seen + 0.5) / (seen + 0.5))
+        self.mean_length = max(1.0, float(np.mean([len(d) for d in documents]))) if terms else 1.0
+        heads = documents[: int(np.ceil(np.sqrt(len(documents))))]
+        self.heads = self._postings(heads, np.zeros(len(heads), np.int64))
+        branch = self._best(self.heads, np.zeros(len(terms), np.int64), terms)
+        order = np.argsort(branch, kind="stable")
+        self.members = self._postings([documents[i] for i in order], branch[order])
+        self.first = np.searchsorted(branch[order], np.arange(len(heads) + 1))
+
+    def _postings(self, documents: list[np.ndarray], branch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Keys of branch and term in order, with place in the branch and score, and the largest branch's size."""
+        if not documents:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), 1
+        counted = [np.unique(d, return_counts=True) for d in documents]
+        owner = np.repeat(np.arange(len(documents)), [len(t) for t, _ in counted])
+        term, times = (np.concatenate(x).astype(np.int64) for x in zip(*counted, strict=True))
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * np.array([len(d) for d in documents]) / self.mean_length)
+        score = self.weights[term] * times * (SATURATION + 1) / (times + norm[owner])
+        place = np.arange(len(documents)) - np.searchsorted(branch, branch)
+        key = (branch[owner] << 32) + term
+        order = np.argsort(key, kind="stable")
+        return key[order], place[owner][order], score[order], int(place.max()) + 1
+
+    @staticmethod
+    def _best(postings: tuple, branch: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
+        """For each document, given by its distinct terms, the place with the best score in its branch."""
+        key, place, score, width = postings
+        if not terms:
+            return np.zeros(0, np.int64)
+        document = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+        wanted = (branch[document] << 32) + np.concatenate(terms).astype(np.int64)
+        start = np.searchsorted(key, wanted)
+        found = np.searchsorted(key, wanted, "right") - start
+        at = np.arange(found.sum()) + np.repeat(start - np.cumsum(found) + found, found)
+        totals = np.bincount(np.repeat(document, found) * width + place[at], score[at], len(terms) * width)
+        return totals.reshape(len(terms), width).argmax(1)
+
+    def nearest(self, documents: list[np.ndarray]) -> np.ndarray:
+        """The number of each document's landmark; landmarks of a branch have adjacent numbers."""
+        terms = [np.unique(d) for d in documents]
+        branch = self._best(self.heads, np.zeros(len(terms), np.int64), terms)
+        return self.first[branch] + self._best(self.members, branch, terms)
+
+
+def landmarks(docs: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int) -> Landmarks:
+    """Landmarks in proportion to the text, chosen by a hash; none if all fits one shard."""
+    rows, size = docs.agg(F.count("text"), F.sum(F.octet_length("text"))).first()
+    shards = (size or 0) / 4 / shard_tokens  # a token has about four bytes
+    if shards <= 1:
+        return Landmarks([])
+    every = max(1, int(rows / shards / LANDMARKS))
+    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).where("text is not null").distinct()
+    ids = token_table(chosen.withColumn("doc_id", F.lit(0)), tokenizer_file, end_id, Landmarks([])).select("ids").collect()
+    return Landmarks([np.frombuffer(x, "<u4") for x in sorted(bytes(r["ids"]) for r in ids)])
+
+
+def token_table(docs: DataFrame, tokenizer_file: str, end_id: int, marks: Landmarks) -> DataFrame:
+    """(doc_id, ids, size, mark): each text's token ids and ``end_id``, as unsigned 32-bit integers, their count and landmark."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     last = np.array([end_id], "<u4").tobytes()
 
@@ -37,10 +108,33 @@ def token_table(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             for lo in range(0, len(batch), 500):
                 part = batch.slice(lo, 500)
                 ids = [i + last for i in encode([t or "" for t in part["text"].to_pylist()])]
-                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                documents = [np.frombuffer(i, "<u4") for i in ids]
+                size, mark = pa.array([len(d) for d in documents], pa.int64()), pa.array(shared.value.nearest(documents), pa.int64())
+                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary()), size, mark], ["doc_id", "ids", "size", "mark"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary, size bigint, mark bigint")
+
+
+def sharded(tokens: DataFrame, shard_tokens: int) -> DataFrame:
+    """``tokens`` with each shard in a partition of its own.
+
+    Landmarks are laid end to end by the ids they hold and cut into shards of about
+    ``shard_tokens``, at most twice that. A landmark stays whole unless it holds more
+    than a shard; then its documents are dealt evenly to several.
+    """
+    held = sorted(map(tuple, tokens.groupBy("mark").agg(F.sum("size")).collect()))
+    places, before = [], 0
+    for mark, size in held:
+        parts = -(-size // shard_tokens)
+        places.append((mark, before / shard_tokens, size / shard_tokens / parts, parts))
+        before += size
+    shards = max(1, -(-before // shard_tokens))
+    table = tokens.sparkSession.createDataFrame(places, "mark bigint, begin double, step double, parts bigint")
+    part = F.pmod(F.xxhash64("row"), "parts")
+    shard = F.least(F.floor(F.col("begin") + (part + 0.5) * F.col("step")), F.lit(shards - 1)).cast("int")
+    placed = tokens.withColumn("row", F.monotonically_increasing_id()).join(F.broadcast(table), "mark")
+    return placed.select("doc_id", "ids", shard.alias("shard")).repartitionById(shards, "shard").select("doc_id", "ids")
 
 
 def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -148,13 +242,14 @@ def packed(
     included, lies in exactly one piece. Each row is a document of its own, also
     when rows repeat; null and empty texts consist of ``end_id``; other columns
     are ignored; an empty table gives no pieces. Tasks hold about
-    ``shard_tokens`` ids at a time.
+    ``shard_tokens`` ids each.
     """
-    tokens = stored(token_table(docs, tokenizer_file, end_id), "token-ids")
+    marks = landmarks(docs, tokenizer_file, end_id, shard_tokens)
+    tokens = stored(token_table(docs, tokenizer_file, end_id, marks), "token-ids")
     weights, mean_length = term_weights(tokens)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def pack(doc_ids: list, documents: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
+    def pack(doc_ids: list, documents: list[np.ndarray], first: int) -> pa.RecordBatch:
         lengths = np.array([len(d) for d in documents])
         order = list(related_order(Bm25Index(documents, shared.value, mean_length), lengths, window))
         pieces = lay_out(lengths[order].tolist(), window)
@@ -163,26 +258,18 @@ def packed(
         ids = [documents[d][s : s + n].tobytes() for d, s, n in zip(own.tolist(), start.tolist(), length.tolist(), strict=True)]
         columns = [pa.array([doc_ids[d] for d in own], id_type), *map(pa.array, (start, length, lengths[own], first + sequence, offset))]
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        return pa.record_batch([*columns, pa.array(ids, pa.binary())], names), first + int(sequence[-1]) + 1
+        return pa.record_batch([*columns, pa.array(ids, pa.binary())], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 40
-        doc_ids, documents, held = [], [], 0
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _ids(batch), strict=True):
-                doc_ids.append(doc_id)
-                documents.append(ids)
-                held += len(ids)
-                if held >= shard_tokens:
-                    out, sequence = pack(doc_ids, documents, sequence)
-                    yield out
-                    doc_ids, documents, held = [], [], 0
-        if documents:
-            yield pack(doc_ids, documents, sequence)[0]
+        rows = [row for batch in batches for row in zip(batch["ids"].to_pylist(), batch["doc_id"].to_pylist(), strict=True)]
+        if rows:
+            rows.sort(key=lambda row: (row[0], str(row[1])))  # a repeated task packs alike
+            documents = [np.frombuffer(ids, "<u4") for ids, _ in rows]
+            yield pack([doc_id for _, doc_id in rows], documents, TaskContext.get().partitionId() << 40)
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     id_type = pa.from_numpy_dtype(np.int32) if kind == "int" else pa.int64() if kind == "bigint" else pa.string()
-    return tokens.mapInArrow(
+    return sharded(tokens, shard_tokens).mapInArrow(
         run,
         f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary",
     )

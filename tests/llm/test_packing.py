@@ -57,6 +57,26 @@ def test_neighbours_share_words():
     assert sum(a % 4 == b % 4 for a, b in zip(order, order[1:], strict=False)) >= 70
 
 
+def test_related_documents_meet_from_anywhere(spark):
+    rng = np.random.default_rng(3)
+    # Made-up topics of ten words each, in turn, so that no two neighbours in storage are related.
+    words = np.array([f"{a}{b}" for a in "river stone garden winter letter market silver harbour".split() for b in range(50)]).reshape(40, 10)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words[i % 40], 60))) for i in range(1600)], "doc_id long, text string")
+    sequences = defaultdict(list)
+    for r in job.packed(docs.repartition(8, "doc_id"), FILE, window=512, shard_tokens=6000).collect():
+        sequences[r.sequence_id] += [r.doc_id % 40] * r.length
+    alike = sum(max(map(own.count, set(own))) for own in sequences.values())
+    assert alike > 0.85 * sum(map(len, sequences.values()))
+
+
+def test_a_large_group_is_split(spark):
+    docs = spark.createDataFrame([(i, "the same words again") for i in range(2000)], "doc_id long, text string")
+    marks = job.landmarks(docs, FILE, 1, 1000)
+    parts = job.sharded(job.stored(job.token_table(docs, FILE, 1, marks), "copies"), 1000)
+    sizes = [n for n in parts.rdd.mapPartitions(lambda rows: [sum(len(r.ids) // 4 for r in rows)]).collect() if n]
+    assert sum(sizes) == 10_000 and len(sizes) == 10 and max(sizes) < 2000
+
+
 def test_scores_follow_the_formula():
     documents = [np.array(d, "u4") for d in ([0, 0, 1], [1, 2], [2, 2, 2, 2])]
     weights = np.array([1.0, 2.0, 3.0])

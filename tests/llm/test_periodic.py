@@ -63,9 +63,9 @@ def test_lookups_in_small_parts_find_the_same_runs(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, " \t\n"), (None, "é b " * 30), (4, "a"), (4, "a"), (5, "a b " * 200_000)]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (None, "é\u00a0b " * 30), (4, "a"), (4, "a"), (5, "a b " * 200_000)]
     got = job.periodic_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     want = [(1, 0, 0, ""), (2, 0, 0, ""), (3, 0, 0, ""), (4, 1, 0, "a"), (4, 1, 0, "a")]
-    want += [(5, 400_000, 1, "a b"), (None, 60, 1, "é b")]
+    want += [(5, 400_000, 1, "a b"), (None, 30, 1, "é\u00a0b")]
     assert sorted([(r.doc_id, r.n_words, len(r.runs), r.text) for r in got], key=str) == want
     assert job.periodic_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0

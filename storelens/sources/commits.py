@@ -7,17 +7,15 @@ next run continues after the newest record.  Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-RECORD = "version long, last_load date, folders map<string, string>"
+RECORD = "version long, folders map<string, string>"
 
 
 class CommitLog:
-    """Records ``version, last_load, folders`` of the job that works under ``path``."""
+    """Records ``version, folders`` of the job that works under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,13 +29,10 @@ class CommitLog:
                 raise
             return self.spark.createDataFrame([], RECORD)
 
-    def latest(self, last_load: dt.date | None = None) -> Row | None:
-        """The newest record, or the newest of those up to ``last_load``."""
-        records = self.records()
-        if last_load is not None:
-            records = records.where(F.col("last_load") <= F.lit(last_load))
-        return records.orderBy(F.desc("version")).first()
+    def latest(self) -> Row | None:
+        """The newest record."""
+        return self.records().orderBy(F.desc("version")).first()
 
-    def add(self, version: int, folders: dict[str, str], last_load: dt.date | None = None) -> None:
-        record = self.spark.createDataFrame([(version, last_load, folders)], RECORD)
+    def add(self, version: int, folders: dict[str, str]) -> None:
+        record = self.spark.createDataFrame([(version, folders)], RECORD)
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")

@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 from storelens.operators.cleaning import DATE_FROM, DATE_TO
 from storelens.session import state_path
 from storelens.sources.commits import CommitLog
-from storelens.sources.landing import read_landed_stream
-from storelens.sources.tables import table_path
+from storelens.sources.landing import read_landed_stream, run_stream, table_files
 from storelens.streaming.transactions import TransactionLedger, clean_rule, revenue_positive
 
 
@@ -45,22 +44,10 @@ def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(newest["folders"]["rows"]) if newest else spark.createDataFrame([], schema)
 
 
-def run_stream(source: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through ``writer`` (foreachBatch), then stop."""
-    query = (
-        source.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(writer)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def daily_revenue_stream(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
     """Run (or resume) the daily revenue ledger under ``work``; returns the current totals."""
     ledger = TransactionLedger(spark, f"{work}/ledger", revenue_positive(), ["date"])
-    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/_checkpoints/ledger")
+    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/ledger/_stream")
     return ledger.output().select(
         "date", (F.col("cents").cast("double") / 100.0).alias("revenue"), F.col("rows").alias("transactions")
     )
@@ -76,7 +63,7 @@ def customer_rfm_stream(
 ) -> DataFrame:
     """Run (or resume) the customer ledger; returns first/last date, purchase count and spend."""
     ledger = TransactionLedger(spark, f"{work}/ledger", clean_rule(date_from, date_to), ["customer_id", "date"])
-    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/_checkpoints/ledger")
+    run_stream(read_landed_stream(spark, landing, files_per_trigger), ledger.writer(), f"{work}/ledger/_stream")
     return ledger.output().groupBy("customer_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -124,9 +111,7 @@ def quality_stream(spark: SparkSession, landing: str, work: str, files_per_trigg
 
 def _source_and_state(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     """The purchases files, which the stream reads as they arrive, and the job's lasting work folder."""
-    # Spark streams a table that is a single file only when the path is a pattern.
-    folder, name = table_path(data_dir, "purchases").rsplit("/", 1)
-    return f"{folder}/{{{name}}}", state_path(spark, job, data_dir)
+    return table_files(data_dir, "purchases"), state_path(spark, job, data_dir)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

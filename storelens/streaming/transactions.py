@@ -9,19 +9,17 @@ and whether it counts.  Each micro-batch (``foreachBatch``):
 2. joins it to the state on transaction_id; a version newer than the stored one
    retracts the stored contribution (if it counted) and adds its own (if it
    counts); exact copies and older versions change nothing;
-3. writes the new state and the updated aggregate as new snapshot folders and
-   adds one record that names both.
+3. rewrites the buckets that the changed transactions and totals fall into, and
+   adds one record for both.
 
-A replayed batch whose commit record exists is skipped, and uncommitted
-snapshot folders are ignored, so restarts neither lose nor double count.  Revenue
-travels as integer cents: sums are exact whatever the batch boundaries.  All of
-it runs as Spark joins and aggregates; no per-row Python.
+A replayed batch changes nothing, and what a stopped one left behind is never read,
+so restarts neither lose nor double count.  Revenue travels as integer cents: sums are
+exact whatever the batch boundaries.  All of it runs as Spark joins and aggregates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.cleaning import latest_per_key
-from storelens.sources.commits import CommitLog
+from storelens.sources.buckets import BucketStore, Keyed, apply_loads
 
 STATE_SCHEMA = T.StructType(
     [
@@ -63,32 +61,24 @@ class TransactionLedger:
 
     def __init__(self, spark: SparkSession, root: str, rule: Column, keys: Sequence[str]):
         self.spark = spark
-        self.log = CommitLog(spark, root)
+        self.root = root
         self.rule = rule
         self.keys = list(keys)
         fields = {f.name: f for f in STATE_SCHEMA.fields}
-        self.output_schema = T.StructType(
-            [fields[k] for k in self.keys]
-            + [T.StructField("cents", T.LongType()), T.StructField("rows", T.LongType())]
-        )
-
-    def _rows(self, part: str, schema: T.StructType) -> DataFrame:
-        newest = self.log.latest()
-        if newest is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(newest["folders"][part])
+        totals = [fields[k] for k in self.keys] + [T.StructField(n, T.LongType()) for n in ("cents", "rows")]
+        self.tables = {
+            "state": Keyed(STATE_SCHEMA, "transaction_id"),
+            # Totals per day are few: one bucket holds them all.
+            "output": Keyed(T.StructType(totals), self.keys[0], 1 if self.keys == ["date"] else 16),
+        }
 
-    def state(self) -> DataFrame:
-        return self._rows("state", STATE_SCHEMA)
+    def store(self) -> BucketStore:
+        return BucketStore(self.spark, self.root, self.tables)
 
     def output(self) -> DataFrame:
-        return self._rows("output", self.output_schema)
+        return self.store().rows("output")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch (idempotent per ``batch_id``)."""
-        newest = self.log.latest()
-        if newest and newest["version"] >= batch_id:
-            return
+    def _change(self, store: BucketStore, batch: DataFrame) -> None:
         incoming = latest_per_key(
             batch.select(
                 "transaction_id",
@@ -101,9 +91,12 @@ class TransactionLedger:
             "transaction_id",
             "loaded_at",
         )
-        old = self.state()
+        buckets = store.touched("state", incoming)
+        old = store.rows("state", buckets)
         joined = incoming.alias("n").join(old.alias("o"), on="transaction_id", how="left")
-        newer = F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
+        # As in latest_per_key, a row without a load time is older than any other.
+        dated = F.col("o.loaded_at").isNull() & F.col("n.loaded_at").isNotNull()
+        newer = F.col("o.counted").isNull() | dated | (F.col("n.loaded_at") > F.col("o.loaded_at"))
         changed = joined.where(newer).persist()
         try:
             retract = changed.where(F.col("o.counted")).select(
@@ -117,22 +110,21 @@ class TransactionLedger:
                 F.lit(1).cast("long").alias("rows"),
             )
             fresh = changed.select("transaction_id", *[F.col(f"n.{c}").alias(c) for c in STATE_SCHEMA.names[1:]])
-            new_state = old.join(fresh.select("transaction_id"), on="transaction_id", how="left_anti").unionByName(fresh)
-            new_output = (
-                self.output()
-                .unionByName(retract)
-                .unionByName(add)
+            kept = old.join(fresh.select("transaction_id"), on="transaction_id", how="left_anti")
+            moves = retract.unionByName(add)
+            totals = store.touched("output", moves)
+            summed = (
+                store.rows("output", totals)
+                .unionByName(moves)
                 .groupBy(*self.keys)
                 .agg(F.sum("cents").alias("cents"), F.sum("rows").cast("long").alias("rows"))
                 .where(F.col("rows") != 0)
             )
-            tag = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-            state_path, output_path = f"{self.log.path}/state/batch={tag}", f"{self.log.path}/output/batch={tag}"
-            new_state.write.mode("errorifexists").parquet(state_path)
-            new_output.write.mode("errorifexists").parquet(output_path)
+            store.replace("output", summed, totals)
+            store.replace("state", kept.unionByName(fresh), buckets)
         finally:
             changed.unpersist()
-        self.log.add(int(batch_id), {"state": state_path, "output": output_path})
 
     def writer(self) -> Callable[[DataFrame, int], None]:
-        return lambda batch, batch_id: self.apply(batch, batch_id)
+        """Merges micro-batches, each once however often it is replayed."""
+        return apply_loads(self.store, self._change)

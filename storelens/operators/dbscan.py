@@ -3,9 +3,9 @@
 1. Points are put into small cells whose diagonal is below eps.  All points of a cell
    with at least ``min_samples`` of them are core points of one cluster, so such a cell
    acts as a single group and its points are never paired with each other.
-2. Neighbours are found by an equi-join on eps-wide grid cells over the three columns
-   that spread the points best, then checked by distance over all columns.  Pairs are
-   counted or reduced to links between groups inside the join's tasks, not stored.
+2. Neighbouring groups are found by an equi-join on coarse cells over the three columns
+   that spread the points best.  Boxes around the groups settle most pairs; points are
+   only compared where boxes leave it open (``proximity``), until the first hit.
 3. Clusters are the connected groups of core points.  Each round hands the smallest
    label on to neighbours and to the label's own group, then shortens the way to it, so
    long chains settle in few rounds; rounds go on until nothing changes.
@@ -15,8 +15,6 @@
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -24,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import round_half_even
+from storelens.operators.proximity import cell, cell_side, close_groups
 from storelens.operators.ranking import global_row_number
 from storelens.session import cut_lineage
 
@@ -36,23 +35,9 @@ def spreading_columns(points: DataFrame, columns: Sequence[str], eps: float, n:
     return [columns[row["i"]] for row in crowding.collect()] or list(columns)[:n]
 
 
-def near(left: DataFrame, right: DataFrame, columns: Sequence[str], eps: float, blocks: Sequence[str]) -> DataFrame:
-    """Pairs of rows within ``eps``, as structs ``a`` (of ``left``) and ``b`` (of ``right``)."""
-    home = [F.floor(F.col(c) / eps).cast("long") for c in blocks]
-    around = [
-        F.array(*[cell + step for cell, step in zip(home, steps, strict=True)])
-        for steps in itertools.product((-1, 0, 1), repeat=len(home))
-    ]
-    a = left.select(F.struct("*").alias("a"), F.array(*home).alias("_cell"))
-    b = right.select(F.struct("*").alias("b"), F.explode(F.array(*around)).alias("_cell"))
-    squares = [(F.col(f"a.{c}") - F.col(f"b.{c}")) ** 2 for c in columns]
-    return a.join(b, on="_cell", how="inner").where(reduce(lambda x, y: x + y, squares) <= eps * eps).select("a", "b")
-
-
 def grouped_points(points: DataFrame, columns: Sequence[str], eps: float, min_samples: int, key: str) -> DataFrame:
     """Points with ``_group``: the smallest id of their cell if it is dense, else their own id."""
-    side = eps / math.sqrt(len(columns)) * (1 - 1e-9)
-    celled = points.withColumn("_fine", F.array(*[F.floor(F.col(c) / side).cast("long") for c in columns]))
+    celled = points.withColumn("_fine", cell(columns, cell_side(columns, eps)))
     dense = (
         celled.groupBy("_fine").agg(F.count(F.lit(1)).alias("_n"), F.min(key).alias("_first")).where(F.col("_n") >= min_samples)
     )
@@ -96,27 +81,24 @@ def dbscan(
     columns = list(columns)
     points = cut_lineage(grouped_points(points.select(key, *columns), columns, eps, min_samples, key))
     blocks = spreading_columns(points, columns, eps)
-    counts = near(points.where("not _dense"), points, columns, eps, blocks).groupBy(F.col(f"a.{key}").alias(key)).count()
+    sparse = points.where("not _dense")
+    counts = close_groups(sparse, points, columns, eps, blocks, ["a_group"], enough=min_samples)
     flagged = cut_lineage(
-        points.join(counts, on=key, how="left").withColumn("is_core", F.col("_dense") | (F.col("count") >= min_samples))
+        points.join(counts, F.col(key) == F.col("a_group"), "left").withColumn(
+            "is_core", F.col("_dense") | F.coalesce(F.col("hits") >= min_samples, F.lit(False))
+        )
     )
     core = flagged.where("is_core")
-    links = (
-        near(core, core, columns, eps, blocks)
-        .where(F.col("a._group") < F.col("b._group"))
-        .select(F.col("a._group").alias("u"), F.col("b._group").alias("v"))
-        .distinct()
-    )
+    pair = ["a_group", "b_group"]
+    links = close_groups(core, core, columns, eps, blocks, pair).select(F.col("a_group").alias("u"), F.col("b_group").alias("v"))
     labels = connected(links, core.select("_group").distinct())
     smallest = core.join(labels, on="_group").groupBy("_label").agg(F.min(key).alias("_smallest"))
     numbered = global_row_number(smallest, ["_smallest"], "_num").select("_label", (F.col("_num") - 1).alias("_cluster"))
-    clustered = cut_lineage(core.join(labels.join(numbered, on="_label"), on="_group").select(key, *columns, "_cluster"))
-    border = (
-        near(flagged.where("not is_core"), clustered, columns, eps, blocks)
-        .groupBy(F.col(f"a.{key}").alias(key))
-        .agg(F.min("b._cluster").alias("_cluster"))
-    )
-    found = clustered.select(key, "_cluster").unionByName(border)
+    clusters = cut_lineage(labels.join(numbered, on="_label").select("_group", "_cluster"))
+    edges = close_groups(flagged.where("not is_core"), core, columns, eps, blocks, pair)
+    reached = edges.join(clusters, F.col("b_group") == F.col("_group"))
+    border = reached.groupBy(F.col("a_group").alias(key)).agg(F.min("_cluster").alias("_cluster"))
+    found = core.join(clusters, on="_group").select(key, "_cluster").unionByName(border)
     return flagged.join(found, on=key, how="left").select(
         key, F.coalesce("_cluster", F.lit(-1)).cast("int").alias("cluster"), "is_core"
     )

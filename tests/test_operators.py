@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions import round_half_even
-from storelens.operators import churn, dbscan, drift, explore, features, forecast, kmeans, ranking, segmentation, timeseries
+from storelens.operators import churn, dbscan, drift, explore, features, forecast, kmeans, proximity, ranking, segmentation, timeseries
 from storelens.operators.quantiles import exact_quantiles
 
 
@@ -277,6 +278,38 @@ def test_dbscan_follows_long_chains_past_an_extreme_point(spark):
     assert sum(not core for _, core in found.values()) == 2  # the ends of the chain
 
 
+def test_crowded_groups_are_searched_until_the_first_hit(spark, monkeypatch):
+    """Boxes are cut in half down to two comparisons; the hits equal those of comparing all points."""
+    monkeypatch.setattr(proximity, "COMPARISONS", 2)
+    rnd, eps = random.Random(8), 1.0
+    side = proximity.cell_side(["a", "b"], eps)
+    rows = []
+    for _ in range(400):
+        x, y = rnd.uniform(0, 4), rnd.uniform(0, 2) ** 2
+        rows.append((int(x // side) * 100 + int(y // side), x, y))
+    points = spark.createDataFrame(rows, "_group long, a double, b double")
+    hits = {}
+    for (g, *p), (h, *q) in itertools.product(rows, rows):
+        if g < h and (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2 <= eps * eps:
+            hits[g, h] = hits.get((g, h), 0) + 1
+    got = proximity.close_groups(points, points, ["a", "b"], eps, ["a", "b"], ["a_group", "b_group"], enough=10**9)
+    assert {(r["a_group"], r["b_group"]): r["hits"] for r in got.collect()} == hits
+    first = proximity.close_groups(points, points, ["a", "b"], eps, ["a", "b"], ["a_group", "b_group"]).collect()
+    assert {(r["a_group"], r["b_group"]) for r in first} == set(hits) and sum(r["hits"] for r in first) < sum(hits.values())
+
+
+def test_two_crowds_side_by_side_are_linked_without_comparing_them(spark):
+    """100,000 points in each of two adjoining cells, and a third crowd just out of reach."""
+    side = proximity.cell_side(["a", "b"], 1.0)
+    crowd = spark.range(300_000).select(
+        F.format_string("c%06d", "id").alias("customer_id"),
+        ((F.rand(1) * 0.98 + 0.01 + F.element_at(F.array(F.lit(0), F.lit(1), F.lit(5)), (F.col("id") % 3 + 1).cast("int"))) * side).alias("a"),
+        (F.rand(2) * side).alias("b"),
+    )
+    sizes = dbscan.dbscan(crowd, ["a", "b"], 1.0, 5).groupBy("cluster", "is_core").count().collect()
+    assert sorted(map(tuple, sizes)) == [(0, True, 200_000), (1, True, 100_000)]
+
+
 def test_kmeans_segments_are_profiles_of_the_nearest_centre(spark):
     names = segmentation.SEGMENT_FEATURES
     rnd = random.Random(6)

@@ -28,18 +28,27 @@ from storelens.llm.tokens import encoder
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: Landmarks for each shard, so that the documents of one landmark mostly fit a shard.
 LANDMARKS = 8
+#: The largest share of landmarks that a term may occur in to tell them apart.
+TELLING = 0.1
+#: No more landmarks than this, so that they fit the driver and every task whatever the
+#: corpus holds. In a larger corpus the documents of one landmark fill several shards.
+MOST_LANDMARKS = 4096
 
 
 class Landmarks:
     """Finds the landmark most related to a document, in two steps.
 
     About the square root of all landmarks head a branch each. A document is scored
-    against the heads, then against the landmarks of the best head's branch.
+    against the heads, then against the landmarks of the best head's branch. Only its
+    telling terms count, those found in few landmarks: the others weigh little, but
+    would lead to almost every landmark.
     """
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], telling: float = TELLING):
+        seen = np.bincount(np.concatenate([np.unique(d) for d in documents])) if documents else np.zeros(1)
+        self.telling = np.append((seen > 0) & (seen <= max(1, telling * len(documents))), False)
+        documents = [self._telling_terms(d) for d in documents]
         terms = [np.unique(d) for d in documents]
-        seen = np.bincount(np.concatenate(terms)) if terms else np.zeros(1)
         self.weights = np.log(1 + (len(terms) - seen + 0.5) / (seen + 0.5))
         self.mean_length = max(1.0, float(np.mean([len(d) for d in documents]))) if terms else 1.0
         heads = documents[: int(np.ceil(np.sqrt(len(documents))))]
@@ -49,6 +58,9 @@ class Landmarks:
         self.members = self._postings([documents[i] for i in order], branch[order])
         self.first = np.searchsorted(branch[order], np.arange(len(heads) + 1))
 
+    def _telling_terms(self, document: np.ndarray) -> np.ndarray:
+        return document[self.telling.take(document, mode="clip")]
+
     def _postings(self, documents: list[np.ndarray], branch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """Keys of branch and term in order, with place in the branch and score, and the largest branch's size."""
         if not documents:
@@ -79,7 +91,7 @@ class Landmarks:
 
     def nearest(self, documents: list[np.ndarray]) -> np.ndarray:
         """The number of each document's landmark; landmarks of a branch have adjacent numbers."""
-        terms = [np.unique(d) for d in documents]
+        terms = [np.unique(self._telling_terms(d)) for d in documents]
         branch = self._best(self.heads, np.zeros(len(terms), np.int64), terms)
         return self.first[branch] + self._best(self.members, branch, terms)
 
@@ -90,7 +102,7 @@ def landmarks(docs: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: i
     shards = (size or 0) / 4 / shard_tokens  # a token has about four bytes
     if shards <= 1:
         return Landmarks([])
-    every = max(1, int(rows / shards / LANDMARKS))
+    every = max(1, round(rows / min(shards * LANDMARKS, MOST_LANDMARKS)))
     chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).where("text is not null").distinct()
     ids = token_table(chosen.withColumn("doc_id", F.lit(0)), tokenizer_file, end_id, Landmarks([])).select("ids").collect()
     return Landmarks([np.frombuffer(x, "<u4") for x in sorted(bytes(r["ids"]) for r in ids)])

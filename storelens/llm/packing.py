@@ -30,6 +30,7 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 LANDMARKS = 8
 #: The largest share of landmarks that a term may occur in to tell them apart.
 TELLING = 0.1
+ENOUGH_TERMS = 8
 #: No more landmarks than this, so that they fit the driver and every task whatever the
 #: corpus holds. In a larger corpus the documents of one landmark fill several shards.
 MOST_LANDMARKS = 4096
@@ -41,14 +42,13 @@ class Landmarks:
     About the square root of all landmarks head a branch each. A document is scored
     against the heads, then against the landmarks of the best head's branch. Only its
     telling terms count, those found in few landmarks: the others weigh little, but
-    would lead to almost every landmark.
+    would lead to almost every landmark. A document with few of them counts all terms.
     """
 
     def __init__(self, documents: list[np.ndarray], telling: float = TELLING):
         seen = np.bincount(np.concatenate([np.unique(d) for d in documents])) if documents else np.zeros(1)
         self.telling = np.append((seen > 0) & (seen <= max(1, telling * len(documents))), False)
-        documents = [self._telling_terms(d) for d in documents]
-        terms = [np.unique(d) for d in documents]
+        terms = self._terms(documents)
         self.weights = np.log(1 + (len(terms) - seen + 0.5) / (seen + 0.5))
         self.mean_length = max(1.0, float(np.mean([len(d) for d in documents]))) if terms else 1.0
         heads = documents[: int(np.ceil(np.sqrt(len(documents))))]
@@ -58,8 +58,9 @@ class Landmarks:
         self.members = self._postings([documents[i] for i in order], branch[order])
         self.first = np.searchsorted(branch[order], np.arange(len(heads) + 1))
 
-    def _telling_terms(self, document: np.ndarray) -> np.ndarray:
-        return document[self.telling.take(document, mode="clip")]
+    def _terms(self, documents: list[np.ndarray]) -> list[np.ndarray]:
+        telling = [np.unique(d[self.telling.take(d, mode="clip")]) for d in documents]
+        return [t if len(t) >= ENOUGH_TERMS else np.unique(d) for t, d in zip(telling, documents, strict=True)]
 
     def _postings(self, documents: list[np.ndarray], branch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """Keys of branch and term in order, with place in the branch and score, and the largest branch's size."""
@@ -91,7 +92,7 @@ class Landmarks:
 
     def nearest(self, documents: list[np.ndarray]) -> np.ndarray:
         """The number of each document's landmark; landmarks of a branch have adjacent numbers."""
-        terms = [np.unique(self._telling_terms(d)) for d in documents]
+        terms = self._terms(documents)
         branch = self._best(self.heads, np.zeros(len(terms), np.int64), terms)
         return self.first[branch] + self._best(self.members, branch, terms)
 
@@ -180,25 +181,38 @@ def term_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
 
 
 class Bm25Index:
-    """Inverted index over one shard of documents given as token ids."""
+    """Inverted index over one shard of documents given as token ids.
+
+    Terms found in more than a quarter of the documents have a row with a score for every
+    document; the others have lists of the documents that hold them.
+    """
 
     def __init__(self, documents: list[np.ndarray], weights: np.ndarray, mean_length: float):
         counted = [np.unique(d, return_counts=True) for d in documents]
-        self.terms = [t for t, _ in counted]
-        owner = np.repeat(np.arange(len(documents)), [len(t) for t in self.terms])
+        owner = np.repeat(np.arange(len(documents)), [len(t) for t, _ in counted])
         term, times = (np.concatenate(x) for x in zip(*counted, strict=True))
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * np.array([len(d) for d in documents]) / mean_length)
         score = weights[term] * times * (SATURATION + 1) / (times + norm[owner])
+        common = np.bincount(term, minlength=len(weights)) * 4 > len(documents)
+        row = np.cumsum(common) - 1
+        self.rows = np.zeros((int(common.sum()), len(documents)))
+        self.rows[row[term[common[term]]], owner[common[term]]] = score[common[term]]
+        self.common = [row[t[common[t]]] for t, _ in counted]
+        self.rare = [t[~common[t]] for t, _ in counted]
         order = np.argsort(term, kind="stable")
+        order = order[~common[term[order]]]
         self.owner, self.score = owner[order], score[order]
         self.starts = np.searchsorted(term[order], np.arange(len(weights) + 1))
 
     def scores(self, document: int) -> np.ndarray:
         """Every document's BM25 score for the distinct terms of one of them."""
-        terms = self.terms[document]
+        totals = self.rows[self.common[document]].sum(axis=0)
+        terms = self.rare[document]
         lists = [slice(a, b) for a, b in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist(), strict=True)]
-        owners = np.concatenate([self.owner[s] for s in lists])
-        return np.bincount(owners, np.concatenate([self.score[s] for s in lists]), len(self.terms))
+        if lists:
+            owners = np.concatenate([self.owner[s] for s in lists])
+            totals += np.bincount(owners, np.concatenate([self.score[s] for s in lists]), len(totals))
+        return totals
 
 
 def related_order(index: Bm25Index, lengths: np.ndarray, window: int) -> Iterator[int]:

@@ -23,11 +23,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group, once if its row is repeated."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("first"))
-    first = stored(first.agg(F.count("*").alias("times")), "first-documents")
-    chosen = lambda ids: docs.join(ids, docs["doc_id"].eqNullSafe(ids["first"]), "left_semi")
-    return chosen(first.where("times = 1")).union(chosen(first.where("times > 1")).dropDuplicates(["doc_id", "text"]))
+    named = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    times = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("id")).agg(named.alias("times"))
+    # Most documents are alone and occur once, so the join needs the ids of the others only.
+    others = stored(times.where("times != 1"), "copied-documents")
+    join = lambda ids, how: docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
+    return join(others, "left_anti").union(join(others.where("times > 1"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

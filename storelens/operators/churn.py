@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import canonical_region, round_half_even, seeded_order_key
-from storelens.operators.ranking import global_row_number, global_running_sum
+from storelens.operators.ranking import global_row_number, global_running_sum, mark_first
 from storelens.session import cut_lineage
 
 OBSERVATION_DAYS = 180
@@ -79,16 +79,10 @@ def churn_labels(clean: DataFrame, obs_days: int = OBSERVATION_DAYS, outcome_day
 
 def stratified_split(labels: DataFrame, test_fraction: float = 0.2, seed: int = 42, label: str = "churned") -> DataFrame:
     """Per class of n customers, the first round(test_fraction*n) by seeded md5 order are test."""
-    ordered = global_row_number(
-        labels.withColumn("_h", seeded_order_key(seed, "customer_id")), ["_h", "customer_id"], "_pos", keys=[label]
-    )
-    sizes = labels.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.floor(F.lit(test_fraction) * F.col("_n") + F.lit(0.5))
-    return (
-        ordered.join(F.broadcast(sizes), on=label, how="inner")
-        .withColumn("split", F.when(F.col("_pos") <= cut, F.lit("test")).otherwise(F.lit("train")))
-        .select("customer_id", label, "split")
-    )
+    size = F.floor(F.lit(test_fraction) * F.count(F.lit(1)) + F.lit(0.5)).alias("wanted")
+    ordered = labels.withColumn("_h", seeded_order_key(seed, "customer_id"))
+    marked = mark_first(ordered, "_h", "customer_id", labels.groupBy(label).agg(size), [label], "_test")
+    return marked.select("customer_id", label, F.when(F.col("_test"), "test").otherwise("train").alias("split"))
 
 
 def class_weights(split: DataFrame, label: str = "churned") -> DataFrame:

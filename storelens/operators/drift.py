@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import round_half_even, seeded_order_key
 from storelens.operators.quantiles import quantile_array
-from storelens.operators.ranking import global_row_number
+from storelens.operators.ranking import mark_first
 
 DECILES = [i / 10 for i in range(11)]
 SMOOTHING = 0.0001
@@ -173,9 +173,9 @@ def monthly_drift(
 
 def seeded_half(df: DataFrame, key: str, seed: int) -> DataFrame:
     """The floor(n/2) rows with the smallest md5 of '<seed>:<key>'."""
-    ranked = global_row_number(df.withColumn("_h", seeded_order_key(seed, key)), ["_h", key], "_pos")
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return ranked.crossJoin(F.broadcast(total)).where(F.col("_pos") <= F.floor(F.col("_n") / 2)).drop("_h", "_pos", "_n")
+    half = df.agg(F.floor(F.count(F.lit(1)) / 2).alias("wanted"))
+    marked = mark_first(df.withColumn("_h", seeded_order_key(seed, key)), "_h", key, half, name="_half")
+    return marked.where("_half").drop("_h", "_half")
 
 
 def sample_drift(

@@ -162,6 +162,19 @@ def reorder_list(recs: DataFrame) -> DataFrame:
     )
 
 
+def inventory_view(recs: DataFrame, category: str = "All") -> DataFrame:
+    """The inventory plan of one category, whatever its stock status; 'All' keeps every product.
+
+    Case, outer and repeated inner spaces do not matter; a null category matches none.
+    """
+    plain = lambda text: F.lower(F.trim(F.regexp_replace(text, " +", " ")))
+    shown = recs if category == "All" else recs.where(plain(F.col("category")) == plain(F.lit(category)))
+    return shown.select(
+        "product_id", "product_name", "category", "stock_on_hand", "daily_demand", "days_of_stock", "safety_stock", "EOQ",
+        "recommended_order", "stock_status",
+    )
+
+
 def days_of_stock_by_category(recs: DataFrame, minimum_days: float = 30.0) -> DataFrame:
     """Median days of stock per canonical category, flagged below ``minimum_days``."""
     cats = recs.select(canonical_category("category").alias("category"), "days_of_stock")

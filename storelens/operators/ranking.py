@@ -75,3 +75,33 @@ def global_row_number(
     """
     counted = global_running_sum(df.withColumn("_row", F.lit(1)), order, ["_row"], keys, partitions=partitions)
     return counted.select(*df.columns, F.col("_row_cum").cast("long").alias(name))
+
+
+def mark_first(
+    df: DataFrame, code: str, tie: str, wanted: DataFrame, keys: Sequence[str] = (), name: str = "first", few: int = 100_000
+) -> DataFrame:
+    """Add ``name``: whether a row is among the first of its group by (``code``, ``tie``).
+
+    ``wanted`` tells how many are (column ``wanted``, one row per group of ``keys``). Codes
+    are hexadecimal texts such as hashes. Rows are neither sorted nor numbered: counting
+    them by their first digits tells in which range the last wanted row lies, and that
+    range is counted by more digits until it holds ``few`` rows, the only ones to be ranked.
+    ``code`` and ``tie`` together must make rows unique.
+    """
+    keys = list(keys)
+    cut, digits = wanted.select(*keys, F.col("wanted").alias("_left"), F.lit("").alias("_prefix")), 0
+    while True:
+        digits += 3
+        inside = join_null_safe(df.select(*keys, code, tie), F.broadcast(cut), keys).where(F.col(code).startswith(F.col("_prefix")))
+        ranges = inside.groupBy(*keys, "_left", F.substring(code, 1, digits).alias("_prefix")).agg(F.count(F.lit(1)).alias("_n"))
+        so_far = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_prefix"))  # at most 4,096 ranges per group
+        placed = ranges.withColumn("_end", so_far).where((F.col("_left") > F.col("_end") - F.col("_n")) & (F.col("_left") <= F.col("_end")))
+        cut = cut_lineage(placed.select(*keys, (F.col("_left") - F.col("_end") + F.col("_n")).alias("_left"), "_prefix", "_n"))
+        if digits >= 32 or cut.where(F.col("_n") > few).isEmpty():
+            break
+    last = join_null_safe(df.select(*keys, code, tie), F.broadcast(cut), keys).where(F.col(code).startswith(F.col("_prefix")))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(code, tie))
+    last = last.withColumn("_place", place).where("_place = _left").select(*keys, F.struct(code, tie).alias("_last"))
+    ends = join_null_safe(wanted.select(*keys), last, keys, "left") if keys else wanted.select().join(last, how="left")
+    marked = join_null_safe(df, F.broadcast(ends), keys)
+    return marked.withColumn(name, F.coalesce(F.struct(code, tie) <= F.col("_last"), F.lit(False))).drop("_last")

@@ -9,13 +9,13 @@ bounded sample only).  The k-means fits of a sweep train side by side (see ``kme
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import round_half_even, seeded_order_key
 from storelens.operators import kmeans
-from storelens.operators.ranking import global_row_number
 from storelens.session import cut_lineage
 
 SEGMENT_FEATURES = ["recency", "frequency", "monetary", "avg_order_value", "online_ratio", "category_diversity"]
@@ -41,8 +41,7 @@ def standardize(df: DataFrame, columns: Sequence[str] = tuple(SEGMENT_FEATURES),
 
 def seeded_sample(df: DataFrame, size: int, seed: int = 42, key: str = "customer_id") -> DataFrame:
     """The ``size`` rows with the smallest md5 of '<seed>:<key>' (all rows if fewer)."""
-    ranked = global_row_number(df.withColumn("_h", seeded_order_key(seed, key)), ["_h", key], "_pos")
-    return ranked.where(F.col("_pos") <= size).drop("_h", "_pos")
+    return df.orderBy(seeded_order_key(seed, key), key).limit(size)
 
 
 def _distance(columns: Sequence[str]):
@@ -188,6 +187,40 @@ def named_segments(
     )
 
 
+def cluster_fit(
+    points: DataFrame, labels: DataFrame, columns: Sequence[str] = tuple(SEGMENT_FEATURES), key: str = "customer_id"
+) -> DataFrame:
+    """How well every point fits its cluster, and which other cluster comes closest.
+
+    Distances are squared Euclidean. A point's mean distance to a cluster is its distance
+    to the cluster's mean plus the cluster's variance, so no two points are ever paired.
+    ``labels`` has ``key`` and cluster; the clusters must be few, as all are compared
+    with each point. Returns key, cluster, other_cluster, silhouette and misplaced (a
+    negative silhouette); the last three are null if there is one cluster only. A point
+    alone in its cluster, or equal to all points of both clusters, has silhouette 0.
+    """
+    labelled = points.join(labels.select(key, "cluster"), on=key)
+    spread = reduce(lambda x, y: x + y, [F.var_pop(c) for c in columns])
+    means = F.array(*[F.avg(c) for c in columns])
+    clusters = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), means.alias("mean"), spread.alias("spread"))
+    table = clusters.agg(F.array_sort(F.collect_list(F.struct("cluster", "n", "mean", "spread"))).alias("_clusters"))
+
+    def mean_distance(to: Column) -> Column:
+        away = reduce(lambda x, y: x + y, [(F.col(c) - to["mean"][i]) ** 2 for i, c in enumerate(columns)])
+        total = away + to["spread"]
+        return F.when(total < 1e-18, 0.0).otherwise(total)  # equal points, but for rounding
+
+    own = F.filter("_clusters", lambda c: c["cluster"] == F.col("cluster"))[0]
+    others = F.filter("_clusters", lambda c: c["cluster"] != F.col("cluster"))
+    nearest = F.array_min(F.transform(others, lambda c: F.struct(mean_distance(c).alias("away"), c["cluster"].alias("cluster"))))
+    fitted = labelled.crossJoin(F.broadcast(table)).select(key, "cluster", nearest.alias("_b"), own["n"].alias("_n"), mean_distance(own).alias("_a"))
+    a, b = F.col("_a") * F.col("_n") / (F.col("_n") - 1), F.col("_b.away")
+    score = F.when(F.col("_b").isNull(), None).when((F.col("_n") == 1) | (F.greatest("_a", b) == 0), 0.0).otherwise((b - a) / F.greatest(a, b))
+    return fitted.select(key, "cluster", F.col("_b.cluster").alias("other_cluster"), score.alias("silhouette")).withColumn(
+        "misplaced", F.col("silhouette") < 0
+    )
+
+
 def segment(
     points: DataFrame,
     ks: Sequence[int] = range(2, 10),

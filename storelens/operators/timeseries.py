@@ -49,6 +49,24 @@ def daily_totals(clean: DataFrame, keys: Sequence[str] = (), sums: Sequence[str]
     return clean.groupBy(*keys, "date").agg(revenue.alias("revenue"), *[F.sum(c).cast("long").alias(c) for c in sums])
 
 
+def without_gaps(daily: DataFrame, until: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``daily`` with a row for every calendar day from a series' first date to ``until``.
+
+    ``until`` is one row with ``last_date``. Days without a row get ``values`` of 0, and
+    days_since, the days since the latest row, tells them apart. Each row brings the empty
+    days after it along, so series need no separate calendar and no join.
+    """
+    following = F.coalesce(F.lead("date").over(_ordered(keys)), F.date_add("last_date", 1))
+    days = F.explode(F.sequence("date", F.date_sub("_next", 1))).alias("_day")
+    spread = daily.crossJoin(F.broadcast(until)).withColumn("_next", following).select(*keys, "date", *values, days)
+    return spread.select(
+        *keys,
+        F.col("_day").alias("date"),
+        *[F.when(F.col("_day") == F.col("date"), F.col(v)).otherwise(F.lit(0)).cast(daily.schema[v].dataType).alias(v) for v in values],
+        F.datediff("_day", "date").alias("days_since"),
+    )
+
+
 def daily_sales(clean: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
     """Totals per (key,) date with sales, trailing 7- and 30-row revenue means and calendar columns."""
     keys = list(keys)

@@ -260,6 +260,11 @@ def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_health(_recommendations(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
+def inventory_view(spark: SparkSession, data_dir: str, category: str = "Home & Kitchen") -> DataFrame:
+    """The inventory plan of the category a planner picks ('All' for every product)."""
+    return inventory.inventory_view(_recommendations(spark, data_dir), category)
+
+
 def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to order now, fewest days of stock first."""
     return inventory.reorder_list(_recommendations(spark, data_dir))
@@ -392,6 +397,17 @@ def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per known product and calendar day, days without sales included."""
+    clean = cut_lineage(_clean(spark, data_dir))
+    known = clean.join(read_table(spark, data_dir, "products").select("product_id"), on="product_id", how="left_semi")
+    daily = timeseries.daily_totals(known, ["product_id"], ["quantity"]).withColumnRenamed("quantity", "units")
+    series = timeseries.without_gaps(daily, clean.agg(F.max("date").alias("last_date")), ["product_id"], ["units", "revenue"])
+    means = {f"units_{n}d": timeseries.trailing(F.avg, "units", n, ["product_id"]) for n in (7, 30)}
+    series = series.withColumns(means).withColumnRenamed("days_since", "days_since_sale")
+    return _written(series.select("product_id", "date", "units", "revenue", *means, "days_since_sale"), "product_daily_demand")
+
+
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-ridge back-test and 30-day recursive forecast for every category series."""
     daily = _category_daily(spark, data_dir).select("category", "date", "revenue")
@@ -433,6 +449,19 @@ def segment_summary_from_kmeans(spark: SparkSession, data_dir: str) -> DataFrame
     return _written(segmentation.named_segments(points, feats, sweep, models), "cluster_summary")
 
 
+def customer_segment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every customer fits their k-means segment, and which other segment comes closest."""
+    feats = cut_lineage(_features(spark, data_dir))
+    points = cut_lineage(segmentation.standardize(feats))
+    labels, _ = segmentation.segment(points)
+    labels = cut_lineage(labels)
+    names = segmentation.segment_names(feats.join(labels, on="customer_id")).select("cluster", "segment")
+    fit = segmentation.cluster_fit(points, labels).join(F.broadcast(names), on="cluster")  # one name per cluster
+    return _written(
+        fit.select("customer_id", "cluster", "segment", "other_cluster", "silhouette", "misplaced"), "customer_segments"
+    )
+
+
 # ----------------------------------------------------------------------------- approximate and history
 
 

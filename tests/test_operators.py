@@ -372,3 +372,35 @@ def test_inventory_rules_for_products_without_sales(spark):
     recs = {r["product_id"]: r for r in inventory.inventory_recommendations(clean, products, stock).collect()}
     assert recs["p1"]["EOQ"] == 0 and recs["p1"]["days_of_stock"] == 700 and recs["p1"]["safety_stock"] == 0
     assert recs["p2"]["safety_stock"] == 0
+
+
+def test_first_by_hash_equals_sorting(spark):
+    rows = [(f"c{i:04d}", i % 3 if i % 7 else None) for i in range(900)]
+    df = spark.createDataFrame(rows, "id string, label int").withColumn("code", F.md5("id"))
+    sizes = df.groupBy("label").agg(F.floor(F.count("*") * 0.3).alias("wanted"))
+    got = ranking.mark_first(df, "code", "id", sizes, ["label"], few=1).collect()
+    assert len(got) == 900
+    for label in (0, 1, 2, None):
+        own = sorted((r["code"], r["id"]) for r in got if r["label"] == label)
+        assert sorted((r["code"], r["id"]) for r in got if r["label"] == label and r["first"]) == own[: int(len(own) * 0.3)]
+    none = df.agg(F.lit(0).alias("wanted"))
+    assert ranking.mark_first(df, "code", "id", none).where("first").isEmpty()
+
+
+def test_cluster_fit_equals_all_pairs(spark):
+    names, rnd = ["a", "b"], random.Random(9)
+    rows = [(f"c{i}", rnd.gauss(3.0 * (i % 3), 1.0), rnd.gauss(0.0, 1.0), i % 3) for i in range(300)] + [("alone", 50.0, 50.0, 3)]
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double, cluster int")
+    points, labels = df.select("customer_id", *names), df.select("customer_id", "cluster")
+    got = {r["customer_id"]: r for r in segmentation.cluster_fit(points, labels, names).collect()}
+    for name, x, y, own in rows:
+        away = {k: [(x - p) ** 2 + (y - q) ** 2 for n, p, q, c in rows if c == k and n != name] for k in range(4)}
+        b, other = min((sum(d) / len(d), k) for k, d in away.items() if k != own and d)
+        a = sum(away[own]) / len(away[own]) if away[own] else None
+        want = 0.0 if a is None else (b - a) / max(a, b)
+        assert got[name]["other_cluster"] == other and math.isclose(got[name]["silhouette"], want, abs_tol=1e-9)
+        assert got[name]["misplaced"] == (want < 0)
+    same = df.select("customer_id", F.lit(1.1).alias("a"), F.lit(0.1).alias("b"))
+    assert {r["silhouette"] for r in segmentation.cluster_fit(same, labels, names).collect()} == {0.0}
+    single = segmentation.cluster_fit(points, labels.withColumn("cluster", F.lit(0)), names)
+    assert single.where("other_cluster is not null or silhouette is not null or misplaced is not null").isEmpty()

@@ -108,10 +108,13 @@ def seeded_order_key(seed: int, key: Column | str) -> Column:
 
 
 def compact_currency(c: Column | str) -> Column:
-    """Dashboard money text: from 1e7 'Rs.x.xxCr', from 1e5 'Rs.x.xL', else grouped whole rupees."""
+    """Dashboard money text: from 1e7 'Rs.x.xxCr', from 1e5 'Rs.x.xL', else grouped whole rupees.
+
+    The amount itself decides the form; its text is rounded half to even.
+    """
     c = _col(c)
     return (
-        F.when(c >= 1e7, F.concat(F.lit("Rs."), F.format_string("%.2f", c / 1e7), F.lit("Cr")))
-        .when(c >= 1e5, F.concat(F.lit("Rs."), F.format_string("%.1f", c / 1e5), F.lit("L")))
+        F.when(c >= 1e7, F.concat(F.lit("Rs."), F.format_string("%.2f", round_half_even(c / 1e7, 2)), F.lit("Cr")))
+        .when(c >= 1e5, F.concat(F.lit("Rs."), F.format_string("%.1f", round_half_even(c / 1e5, 1)), F.lit("L")))
         .otherwise(F.concat(F.lit("Rs."), F.format_number(c, 0)))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import canonical_region, round_half_even, seeded_order_key
+from storelens.operators.explore import histogram
 from storelens.operators.ranking import global_row_number, global_running_sum, mark_first
 from storelens.session import cut_lineage
 
@@ -170,6 +171,18 @@ def score_held_out(
     return cut_lineage(scored), score(model, others, columns)
 
 
+def score_histogram(test: DataFrame, everyone: DataFrame, bins: int = 40, class_bins: int = 30) -> DataFrame:
+    """How scores spread over all customers, and over retained and churned test customers.
+
+    Takes what :func:`score_held_out` returns.  Each group's bins reach from its lowest to its
+    highest score; without scores there are no rows.
+    """
+    group = F.when(F.col("churned") == 1, "churned").otherwise("retained").alias("score_group")
+    classes = histogram(test.select(group, "churn_probability"), "churn_probability", class_bins, ["score_group"])
+    total = histogram(everyone, "churn_probability", bins).select(F.lit("all").alias("score_group"), "*")
+    return total.where("lower is not null").unionByName(classes)
+
+
 def model_report(test: DataFrame, everyone: DataFrame) -> DataFrame:
     """One row: how well scores rank the test customers, and their numbers per risk band.
 

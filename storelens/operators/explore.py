@@ -16,6 +16,7 @@ from storelens.functions import (
     canonical_category,
     canonical_channel,
     canonical_tier,
+    compact_currency,
     money_sum,
     round_half_even,
 )
@@ -298,3 +299,33 @@ def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01, exact_below: i
         )
         .orderBy("month_start")
     )
+
+
+def headlines(kpis: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The dashboard's figures as readable text: ``metric, value, shown``, one row each.
+
+    ``kpis`` is the row of :func:`executive_kpis`; ``forecast`` has forecast_revenue per day.
+    A missing value has no text.
+    """
+    revenue = F.col("forecast_revenue")
+    ahead = forecast.agg(
+        F.sum(revenue).alias("forecast_total"), F.avg(revenue).alias("forecast_mean"), F.max(revenue).alias("forecast_peak")
+    )
+    rupees = lambda text: F.concat(F.lit("Rs."), text)
+    grouped, digits = lambda c: F.format_number(c, 0), lambda c: F.format_string("%.0f", F.rint(c))
+    shown = {
+        "revenue": compact_currency,
+        "transactions": grouped,
+        "avg_order_value": lambda c: rupees(digits(c)),
+        "active_customers": grouped,
+        "high_risk": digits,
+        "forecast_total": compact_currency,
+        "forecast_mean": lambda c: rupees(grouped(c)),
+        "forecast_peak": lambda c: rupees(grouped(c)),
+    }
+    values = {name: F.col(name).cast("double") for name in shown}
+    rows = [
+        F.struct(F.lit(name).alias("metric"), values[name].alias("value"), F.when(values[name].isNotNull(), text(values[name])).alias("shown"))
+        for name, text in shown.items()
+    ]
+    return kpis.crossJoin(ahead).select(F.inline(F.array(*rows)))

@@ -517,12 +517,20 @@ def fit_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, test_auc double")
 
 
-def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the trained churn model ranks hold-out customers, and their risk bands."""
+def _held_out_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feats = cut_lineage(_features(spark, data_dir))
     split = churn.stratified_split(churn.churn_labels(_clean(spark, data_dir)))
-    test, everyone = churn.score_held_out(churn.churn_training_table(feats, split, churn.MODEL_FEATURES), feats)
-    return _written(churn.model_report(test, everyone), "churn_metrics")
+    return churn.score_held_out(churn.churn_training_table(feats, split, churn.MODEL_FEATURES), feats)
+
+
+def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trained churn model ranks hold-out customers, and their risk bands."""
+    return _written(churn.model_report(*_held_out_scores(spark, data_dir)), "churn_metrics")
+
+
+def churn_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model's scores over all customers and over both classes of the hold-out."""
+    return churn.score_histogram(*_held_out_scores(spark, data_dir))
 
 
 def next_quarter_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.sources.schemas import SCHEMAS
@@ -44,6 +45,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def checked_csv(spark: SparkSession, path: str, schema: T.StructType, id_column: str) -> DataFrame:
+    """Every line of a CSV delivery: 'accepted' with its values, or 'quarantined' with its raw text.
+
+    A line is quarantined if it has too few or too many values or one that does not fit
+    its column's type; then only ``id_column``, its first value, is filled. Values are taken
+    as they are: outer spaces stay, and an empty text in quotes is not a null. Files start
+    with a header; no value holds a line break.  Write the result before filtering it, so
+    that every line is parsed as a whole.
+    """
+    lines = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("raw_line", T.StringType())]))
+        .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_line", escape='"')
+        .options(dateFormat="yyyy-MM-dd", timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .csv(path)
+    )
+    good = F.col("raw_line").isNull()
+    values = [F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields if f.name != id_column]
+    first = F.when(good, F.col(id_column)).otherwise(F.regexp_extract("raw_line", '^"?([^",]*)', 1)).alias(id_column)
+    return lines.select(F.when(good, "accepted").otherwise("quarantined").alias("status"), first, *values, "raw_line")
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table that may not exist yet: a missing path gives an empty frame.
 

@@ -404,3 +404,25 @@ def test_cluster_fit_equals_all_pairs(spark):
     assert {r["silhouette"] for r in segmentation.cluster_fit(same, labels, names).collect()} == {0.0}
     single = segmentation.cluster_fit(points, labels.withColumn("cluster", F.lit(0)), names)
     assert single.where("other_cluster is not null or silhouette is not null or misplaced is not null").isEmpty()
+
+
+def test_headlines_are_readable(spark):
+    kpis = "revenue double, transactions long, avg_order_value double, active_customers long, high_risk long"
+    row = spark.createDataFrame([(12345678.0, 1234567, 1234.5, None, 1234)], kpis)
+    days = spark.createDataFrame([(99999.6,), (0.0,)], "forecast_revenue double")
+    got = {r["metric"]: r["shown"] for r in explore.headlines(row, days).collect()}
+    assert got == {
+        "revenue": "Rs.1.23Cr", "transactions": "1,234,567", "avg_order_value": "Rs.1234", "active_customers": None,
+        "high_risk": "1234", "forecast_total": "Rs.100,000", "forecast_mean": "Rs.50,000", "forecast_peak": "Rs.100,000",
+    }
+    lakh = explore.headlines(row.withColumn("revenue", F.lit(250000.0)), days).where("metric = 'revenue'").first()
+    assert lakh["shown"] == "Rs.2.5L" and lakh["value"] == 250000.0
+
+
+def test_score_histogram_counts_every_group(spark):
+    scores = "customer_id string, churn_probability double, churned int"
+    test = spark.createDataFrame([(f"c{i}", i / 100, int(i > 60)) for i in range(100)], scores)
+    got = churn.score_histogram(test, test.drop("churned")).groupBy("score_group").agg(F.sum("count"), F.max("bin")).collect()
+    assert {tuple(r) for r in got} == {("all", 100, 40), ("retained", 61, 30), ("churned", 39, 30)}
+    none = test.withColumn("churn_probability", F.lit(None).cast("double"))
+    assert churn.score_histogram(none, none).isEmpty()

@@ -91,7 +91,7 @@ class ByteNet:
         return {
             "filters": filters, "bias": to_pooled.sum(axis=0), "mix": active.T @ to_hidden, "mix_bias": to_hidden.sum(axis=0),
             "out": error @ features, "out_bias": error.sum(keepdims=True),
-        }
+        }
 
 
 def train(texts: list[str | None], labels: np.ndarray, steps: int = 750, rate: float = 0.004, seed: int = 0) -> ByteNet:

@@ -115,7 +115,7 @@ def top_rows(
             out.append((np.full(len(best), qid), ids[best], own[best]))
     if not out:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))  # type: ignore[return-value]
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
 def usable(vector: Column) -> Column:

@@ -121,7 +121,7 @@ def features(text: str, span: Span) -> list[float]:
         len(own.rsplit(".", 1)[-1]), bool(digits) and passes_luhn(digits), len(set(digits)),
         before[-1:].isalnum(), after[:1].isalnum(), before[-1:].isspace() or not before,
         CUES.search(before) is not None, CODES.search(before + after) is not None,
-    ]
+    ]
 
 
 @dataclass

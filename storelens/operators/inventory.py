@@ -29,9 +29,11 @@ STATUS_OVER = "Overstocked"
 STATUS_HEALTHY = "Healthy"
 
 
-def demand_stats(clean: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
+def demand_stats(clean: DataFrame, days: int = DEMAND_DAYS, latest: DataFrame | None = None) -> DataFrame:
     """Per product over dates >= latest date - days: annual units and the sample std of quantity.
 
+    ``latest``, one row with one date, stands for an earlier latest date; later rows are then ignored.
+
     Rows are first reduced to (product, day) partial sums (count, sum and sum of squares
     of quantity), so a hot product is combined map-side before the shuffle.
     """
@@ -39,8 +41,8 @@ def demand_stats(clean: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
     per_day = clean.groupBy("product_id", "date").agg(
         F.count("quantity").alias("_n"), F.sum(q).alias("_s"), F.sum(q * q).alias("_ss")
     )
-    ref = per_day.agg(F.max("date").alias("_ref"))
-    recent = per_day.crossJoin(F.broadcast(ref)).where(F.col("date") >= F.date_sub("_ref", days))
+    ref = per_day.agg(F.max("date").alias("_ref")) if latest is None else latest.toDF("_ref")
+    recent = per_day.crossJoin(F.broadcast(ref)).where(F.col("date").between(F.date_sub("_ref", days), F.col("_ref")))
     totals = recent.groupBy("product_id").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"))
     var = (F.col("_ss") - F.col("_s") * F.col("_s") / F.col("_n")) / (F.col("_n") - 1)
     std = F.when(F.col("_n") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0))
@@ -87,13 +89,15 @@ def inventory_recommendations(
     stock: DataFrame,
     days: int = DEMAND_DAYS,
     keep_lead_time: bool = False,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Per product in both the (copy-free) stock snapshot and the product table.
 
     Products without recent sales get zero demand.  ``keep_lead_time`` carries
-    ``lead_time_days`` and ``cost`` along for what-if planning.
+    ``lead_time_days`` and ``cost`` along for what-if planning.  ``latest`` plans as of
+    an earlier date (see ``demand_stats``).
     """
-    demand = demand_stats(clean, days)
+    demand = demand_stats(clean, days, latest)
     base = (
         stock.select("product_id", "stock_on_hand", "lead_time_days")
         .join(products.select("product_id", "product_name", "category", "cost"), on="product_id", how="inner")

@@ -25,6 +25,8 @@ from storelens.operators import (
     forecast,
     inventory,
     quality,
+    replay,
+    restatements,
     segmentation,
     timeseries,
 )
@@ -81,6 +83,11 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_report(read_table(spark, data_dir, "purchases"))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as reported at its own and at every later month end."""
+    return restatements.revenue_restatements(read_table(spark, data_dir, "purchases"))
+
+
 # ----------------------------------------------------------------------------- features
 
 
@@ -265,6 +272,15 @@ def inventory_view(spark: SparkSession, data_dir: str, category: str = "Home & K
     return inventory.inventory_view(_recommendations(spark, data_dir), category)
 
 
+def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past year replayed under each product's recommended reorder point and order size."""
+    return replay.reorder_policy_backtest(
+        cut_lineage(_clean(spark, data_dir).select("product_id", "date", "quantity")),
+        read_table(spark, data_dir, "products"),
+        cleaning.current_stock(read_table(spark, data_dir, "stock_levels")),
+    )
+
+
 def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to order now, fewest days of stock first."""
     return inventory.reorder_list(_recommendations(spark, data_dir))

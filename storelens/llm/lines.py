@@ -31,13 +31,22 @@ SENTENCE_MARK = r"[.!?:;…。！？]"
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads like running text."""
+    """Whether a line reads like running text.
+
+    Marks and phrases count against the line's length: a long text on one line may
+    name a privacy policy once, a footer may not.
+    """
     size = F.length(visible(line))
+
+    def crowded(pattern: str, least: int, apart: int) -> Column:
+        """At least ``least`` matches, and one or more in every ``apart`` visible characters."""
+        return let(F.regexp_count(line, F.lit(pattern)), lambda n: (n >= least) & (n * apart >= size))
+
     odd = F.regexp_count(line, F.lit(SYMBOLS)) * 100 > size * 5
-    shouting = (F.regexp_count(line, F.lit(r"\p{Lu}{2}")) * 100 > size * 20) | (F.regexp_count(line, F.lit("!!")) > 2)
-    trail = F.regexp_count(line, F.lit("[|»›•·]")) >= 3
+    shouting = (F.regexp_count(line, F.lit(r"\p{Lu}{2}")) * 100 > size * 20) | crowded("!!", 3, 100)
+    trail = crowded("[|»›•·]", 3, 50)
     unmarked = ~line.rlike(SENTENCE_MARK) & line.rlike(r"(?:\S+\s+){11}\S")
-    return ~(odd | shouting | trail | unmarked | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE))
+    return ~(odd | shouting | trail | unmarked | line.rlike(NAVIGATION) | crowded(BOILERPLATE, 1, 200))
 
 
 def repeated_window_words(tokens: Column, width: int = REPEAT_WORDS) -> Column:

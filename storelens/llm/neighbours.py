@@ -137,6 +137,33 @@ def _merge(found: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _best_of_task(found: DataFrame, k: int, held: int = 1_000_000) -> DataFrame:
+    """Leave out rows that ``k`` better ones of the same task already beat, before they are shuffled.
+
+    Results are reduced whenever ``held`` rows have gathered. When that no longer halves
+    them, they are passed on, so a task holds a bounded number.
+    """
+
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id", sort=False).head(k)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gathered, size = [], 0
+        for batch in batches:
+            gathered.append(batch)
+            size += len(batch)
+            if size > held:
+                gathered = [best(pd.concat(gathered))]
+                size = len(gathered[0])
+                if size > held // 2:
+                    yield gathered.pop()
+                    size = 0
+        if gathered:
+            yield best(pd.concat(gathered))
+
+    return found.mapInPandas(run, RESULT)
+
+
 RESULT = "query_id bigint, vec_id bigint, score double"
 
 
@@ -169,8 +196,8 @@ def nearest_neighbours(
     neighbours lie in visited leaves. A query with fewer than ``k`` candidates in
     those leaves visits all leaves. Returns query_id, rank, vec_id and score,
     nearest first, ties to the smaller vec_id. Null vec_ids and vectors that are
-    null, zero or not finite take no part; repeated rows are repeated results;
-    an empty table gives no rows.
+    null, zero or not finite take no part. A repeated row is a repeated result, but
+    a vec_id asks only once, with its smallest vector; an empty table gives no rows.
     """
     good = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), "embedding", F.coalesce(is_query, F.lit(False)).alias("asks")
@@ -192,10 +219,10 @@ def nearest_neighbours(
         good.mapInArrow(place, f"vec_id bigint, embedding {element}, asks boolean, leaf int"), "vector-index"
     )
 
-    asked = indexed.where("asks").orderBy(order).limit(calibration_queries).toPandas()
+    asked = indexed.where("asks").dropDuplicates(["vec_id"]).orderBy(order).limit(calibration_queries).toPandas()
     truth = exact_search(indexed, asked, k).join(indexed.select("vec_id", "leaf"), "vec_id").toPandas()
     visits = calibrated_visits(root, leaves, asked, truth, target_recall)
-    return _merge(_search_leaves(indexed, root, visits, leaves, k), k)
+    return _merge(_best_of_task(_search_leaves(indexed, root, visits, leaves, k), k), k)
 
 
 def calibrated_visits(root: Node, leaves: int, asked: pd.DataFrame, truth: pd.DataFrame, target: float) -> int:
@@ -230,7 +257,7 @@ def _search_leaves(indexed: DataFrame, root: Node, visits: int, leaves: int, k:
             yield batch.assign(leaf=bins).explode("leaf")
 
     element = indexed.schema["embedding"].dataType.simpleString()
-    asking = indexed.where("asks").select("vec_id", "embedding")
+    asking = indexed.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     visitors = stored(asking.mapInPandas(visit, f"vec_id bigint, embedding {element}, leaf int"), "leaf-visits")
     guests = {r["leaf"]: r["count"] for r in visitors.groupBy("leaf").count().collect()}
 

@@ -2,10 +2,14 @@
 
 Fingerprints that differ in few bits also agree in most of their eight bytes:
 ``d`` differing bits touch at most ``d`` bytes, so at least ``8 - d`` bytes
-match in place. The inverted index therefore posts each distinct fingerprint
-under every set of ``8 - d`` positions with the bytes found there. Pairs that
-reach the minimum number of matches, and only those, share a posting list.
-Their matches need no separate tally; the bits are then compared exactly.
+match in place. An inverted index over byte positions brings fingerprints
+together; for each pair that meets, the bytes shared in place are tallied.
+Pairs below the guaranteed minimum are dropped, and the bits of the others are
+compared exactly.
+
+Posting lists for single bytes would each hold a 256th of all fingerprints. The
+index therefore posts several positions at once, one fewer than the minimum, so
+that lists stay short and no pair that could reach the minimum is missed.
 """
 
 from __future__ import annotations
@@ -56,8 +60,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, bits bigint")
 
 
-def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((a ^ b).view(np.uint64))  # signed values would count the bits of |x|
+def shared_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The tally of each pair: how many of the eight bytes agree in place."""
+    return np.count_nonzero((a ^ b).view(np.uint8).reshape(-1, 8) == 0, axis=1)
+
+
+def _linked(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which pairs pass the count filter and then the comparison of bits."""
+    passed = shared_bytes(a, b) >= 8 - max_bits
+    differing = (a ^ b)[passed].view(np.uint64)  # signed values would count the bits of |x|
+    passed[passed] = np.bitwise_count(differing) <= max_bits
+    return passed
 
 
 def _tree_links(members: np.ndarray, max_bits: int) -> list[np.ndarray]:
@@ -68,7 +81,7 @@ def _tree_links(members: np.ndarray, max_bits: int) -> list[np.ndarray]:
         while len(edge) and len(rest):
             found = []
             for node in edge:
-                near = _distance(rest, node) <= max_bits
+                near = _linked(rest, node, max_bits)
                 if near.any():
                     found.append(rest[near])
                     links.append(np.stack([np.full(len(found[-1]), node), found[-1]], axis=1))
@@ -84,7 +97,8 @@ def _bucket_links(keys: np.ndarray, members: np.ndarray, max_bits: int) -> np.nd
     neighbours are all linked is connected; only the others are searched.
     """
     same = keys[1:] == keys[:-1]
-    near = same & (_distance(members[1:], members[:-1]) <= max_bits)
+    near = same.copy()
+    near[same] = _linked(members[1:][same], members[:-1][same], max_bits)
     links = [np.stack([members[:-1][near], members[1:][near]], axis=1)]
     starts = np.flatnonzero(np.r_[True, ~same])
     ends = np.r_[starts[1:], len(keys)]
@@ -98,13 +112,12 @@ def _bucket_links(keys: np.ndarray, members: np.ndarray, max_bits: int) -> np.nd
 def fingerprint_links(distinct_bits: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links (a, b) that join the same groups as all pairs within ``max_bits`` bits.
 
-    A posting list holds distinct fingerprints that agree in ``8 - max_bits``
-    bytes, so its size is bounded by the values of the other bytes. It yields
-    at most two links per member, however many pairs are close.
+    A posting list holds distinct fingerprints that agree in ``7 - max_bits``
+    bytes. It yields at most two links per member, however many pairs are close.
     """
     masks = [
         np.array([255 if p in kept else 0 for p in range(8)], np.uint8).view(np.int64)[0].item()
-        for kept in combinations(range(8), 8 - max_bits)
+        for kept in combinations(range(8), max(1, 7 - max_bits))
     ]
     postings = distinct_bits.select(
         F.explode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in masks])).alias("key"), "bits"

@@ -45,6 +45,9 @@ def test_statistics_match_brute_force(spark):
         ("© 2024. All rights reserved.", False),
         ("one two three four five six seven eight nine ten eleven twelve", False),
         ("¿Dónde está? Ñandú corre.", True),
+        ("The river was calm that day. " * 20 + "She had read the privacy policy.", True),
+        ("The river was calm that day. " * 20 + "»Yes!!« »No!!« »Well!!«", True),
+        ("All rights reserved. Privacy policy. " * 20, False),
     ],
 )
 def test_line_rules(spark, line, passes):

@@ -55,3 +55,20 @@ def test_recall_and_whole_leaves(spark, monkeypatch):
         assert len(got[q]) == 10
         hits += sum(s >= np.sort(best)[-10] - 1e-9 for _, s in got[q])
     assert hits >= 0.9 * 600
+
+
+def test_a_repeated_query_row_asks_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in rng.normal(size=4).astype("f4")]) for i in range(30)]
+    once = found(job.nearest_neighbours(spark.createDataFrame([(*r, "") for r in rows], SCHEMA), F.col("vec_id") == 5, k=8))
+    again = spark.createDataFrame([(*r, "") for r in [*rows, rows[5]]], SCHEMA)
+    assert found(job.nearest_neighbours(again, F.col("vec_id") == 5, k=8)) == once and len(once[5]) == 8
+
+
+def test_tasks_pass_on_only_their_best_results(spark):
+    rows = [(q, i, float((i * 7919 + q) % 101)) for q in range(3) for i in range(400)]
+    df = spark.createDataFrame(rows, job.RESULT).coalesce(1)
+    for held in (50, 10_000):
+        fewer = job._best_of_task(df, 5, held)
+        assert found(job._merge(fewer, 5)) == found(job._merge(df, 5))
+    assert fewer.count() == 15

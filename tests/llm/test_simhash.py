@@ -53,6 +53,16 @@ def test_groups_match_brute_force(spark):
     assert len(set(slow_groups(bits))) < len(set(bits))
 
 
+def test_tally_counts_bytes_in_place_and_filters_pairs():
+    rng = np.random.default_rng(7)
+    a = rng.integers(-(2**63), 2**63, 500)
+    flips = [sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 9), replace=False)) for _ in a]
+    b = a ^ np.array(flips, np.int64)
+    slow = [sum(x == y for x, y in zip(int(p).to_bytes(8, signed=True), int(q).to_bytes(8, signed=True))) for p, q in zip(a, b)]
+    assert job.shared_bytes(a, b).tolist() == slow
+    assert job._linked(a, b, 3).tolist() == [f.bit_count() <= 3 for f in flips]
+
+
 def test_links_join_the_same_groups_as_all_pairs(spark):
     rng = np.random.default_rng(5)
     bits = set()

@@ -43,6 +43,17 @@ def test_documents_pass_every_stage(spark, tmp_path):
     assert all(len(r.ids) == 4 * r.length for r in pieces)
 
 
+def test_own_columns_keep_their_values(spark, tmp_path):
+    """Columns named like computed ones come back unchanged, null texts and sources included."""
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(i, None if i == 3 else f"A quiet morning by river {i}.", None if i == 4 else "s", -1.5, "x", "y", "z") for i in range(1, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double, size string, copies string, held_out string")
+    for stage in (pipeline.good_documents, pipeline.mixed_sources):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.count() and {tuple(r) for r in kept.collect()} <= set(rows)
+
+
 def test_no_documents(spark, tmp_path):
     docs = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], docs).write.parquet(f"{tmp_path}/documents.parquet")

@@ -10,6 +10,7 @@ trees (not rows) reach the driver.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -428,38 +429,32 @@ def permutation_importance(
 ) -> DataFrame:
     """Mean AUC drop when one feature's values are shuffled across test rows.
 
-    All (feature, repeat) variants are built at once: every test row gets a position,
-    every variant a seeded hash order of donor rows, and one join on (variant, position)
-    re-pairs the feature column.  One ``transform`` scores all variants and one grouped
-    ROC computes their AUCs.
+    Test rows are put in a seeded hash order once. A repeat then pairs each row with the
+    one a drawn distance ahead, around the end: a shuffle whose partners are computed, not
+    sorted. One join per row and repeat brings all features of the partner, from which the
+    variants of every feature are built in place.  One ``transform`` scores all variants
+    and one grouped ROC computes their AUCs.
     """
     from pyspark.ml.functions import vector_to_array
 
     cols = list(columns)
     base_rows = test.select("customer_id", label, *cols).na.fill(0, subset=cols)
-    spark = test.sparkSession
-    variants = spark.createDataFrame([(f, r) for f in cols for r in range(repeats)], "feature string, repeat int")
-    positioned = global_row_number(base_rows, [F.col("customer_id")], "_pos")
-    tagged = positioned.crossJoin(F.broadcast(variants))
-    value = F.coalesce(*[F.when(F.col("feature") == c, F.col(c).cast("double")) for c in cols])
-    donors = global_row_number(
-        tagged.select(
-            "feature",
-            "repeat",
-            "customer_id",
-            value.alias("_v"),
-            F.md5(F.concat_ws(":", F.lit(str(seed)), "feature", F.col("repeat").cast("string"), "customer_id")).alias("_h"),
-        ),
-        ["_h", "customer_id"],
-        "_pos",
-        keys=["feature", "repeat"],
-    ).select("feature", "repeat", "_pos", "_v")
-    shuffled = tagged.join(donors, on=["feature", "repeat", "_pos"], how="inner").select(
+    order = F.md5(F.concat_ws(":", F.lit(str(seed)), "customer_id"))
+    positioned = cut_lineage(global_row_number(base_rows, [order, F.col("customer_id")], "_pos"))
+    rows = positioned.count()
+    draw = random.Random(seed)
+    ahead = draw.sample(range(1, rows), repeats) if rows > repeats else [draw.randrange(max(rows, 1)) for _ in range(repeats)]
+    partner = lambda distance: (F.col("_pos") - 1 + distance) % F.lit(rows) + 1
+    pairings = F.array(*[F.struct(F.lit(r).alias("repeat"), partner(d).alias("partner")) for r, d in enumerate(ahead)])
+    partners = positioned.select(F.col("_pos").alias("_partner"), F.struct(*cols).alias("_from"))
+    paired = positioned.withColumn("_pair", F.explode(pairings)).join(partners, F.col("_pair.partner") == F.col("_partner"))
+    variants = paired.withColumn("feature", F.explode(F.array(*[F.lit(c) for c in cols])))
+    shuffled = variants.select(
         "feature",
-        "repeat",
+        F.col("_pair.repeat").alias("repeat"),
         "customer_id",
         label,
-        *[F.when(F.col("feature") == c, F.col("_v").cast(base_rows.schema[c].dataType)).otherwise(F.col(c)).alias(c) for c in cols],
+        *[F.when(F.col("feature") == c, F.col("_from")[c]).otherwise(F.col(c)).alias(c) for c in cols],
     )
     # Score every variant once; the grouped ROC below reads the written scores.
     scored = cut_lineage(

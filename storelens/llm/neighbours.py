@@ -249,15 +249,18 @@ def _search_leaves(indexed: DataFrame, root: Node, visits: int, leaves: int, k:
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bins = []
-            for vector in batch["embedding"]:
-                bins.append(best_bins(root, vector, visits))
-                if sum(sizes.get(leaf, 0) for leaf in bins[-1]) <= k:
-                    bins[-1] = best_bins(root, vector, leaves)
-            yield batch.assign(leaf=bins).explode("leaf")
+            for lo in range(0, len(batch), 64):  # each query is copied to every leaf it visits
+                some, bins = batch[lo : lo + 64], []
+                for vector in some["embedding"]:
+                    bins.append(best_bins(root, vector, visits))
+                    if sum(sizes.get(leaf, 0) for leaf in bins[-1]) <= k:
+                        bins[-1] = best_bins(root, vector, leaves)
+                yield some.assign(leaf=bins).explode("leaf")
 
     element = indexed.schema["embedding"].dataType.simpleString()
-    asking = indexed.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    tasks = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = indexed.where("asks").select("vec_id", "embedding").repartition(tasks, "vec_id")
+    asking = asking.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     visitors = stored(asking.mapInPandas(visit, f"vec_id bigint, embedding {element}, leaf int"), "leaf-visits")
     guests = {r["leaf"]: r["count"] for r in visitors.groupBy("leaf").count().collect()}
 

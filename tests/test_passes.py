@@ -48,3 +48,22 @@ def test_customer_features_read_sales_once(spark, sales):
     found = features.customer_features(clean, shoppers, products).collect()
     assert derived.value == 300
     assert len(found) == 40 and max(r.category_diversity for r in found) == 2
+
+
+def test_churn_labels_read_sales_once(sales):
+    clean, derived = sales
+    assert churn.churn_labels(clean).count() == 40
+    assert derived.value == 300
+
+
+def test_split_derives_labels_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(label):
+        derived.add(1)
+        return label
+
+    labels = spark.range(200).selectExpr("string(id) customer_id", "int(id % 2) churned")
+    labels = labels.withColumn("churned", F.udf(count, "int").asNondeterministic()("churned"))
+    assert churn.stratified_split(labels).where("split = 'test'").count() == 40
+    assert derived.value == 200

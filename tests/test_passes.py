@@ -67,3 +67,21 @@ def test_split_derives_labels_once(spark):
     labels = labels.withColumn("churned", F.udf(count, "int").asNondeterministic()("churned"))
     assert churn.stratified_split(labels).where("split = 'test'").count() == 40
     assert derived.value == 200
+
+
+def test_kmeans_restarts_share_their_passes(spark):
+    x = np.random.default_rng(3).normal(size=(500, 2))
+    points = spark.createDataFrame([(str(i), p.tolist()) for i, p in enumerate(x)], "_id string, x array<double>")
+    models = []
+    jobs = tasks_of(spark, lambda: models.extend(kmeans.fit_many(points, [2, 3, 4], restarts=5, max_iter=10).collect()))
+    assert len(jobs) < 30  # 15 fits of up to ten passes each
+    for m in models:
+        cents = np.array(m.cents)
+        apart = ((x[:, None] - cents) ** 2).sum(axis=2)
+        assert len(cents) == m.k and m.inertia == pytest.approx(apart.min(axis=1).sum())
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    points = spark.createDataFrame([(str(i), [float(i % 2), 1.0]) for i in range(20)], "_id string, x array<double>")
+    (model,) = kmeans.fit_many(points, [3], restarts=2).collect()
+    assert sorted(model.cents) == [[0.0, 1.0], [1.0, 1.0]] and model.inertia == 0 and model.converged

@@ -85,3 +85,12 @@ def test_fewer_distinct_points_than_clusters(spark):
     points = spark.createDataFrame([(str(i), [float(i % 2), 1.0]) for i in range(20)], "_id string, x array<double>")
     (model,) = kmeans.fit_many(points, [3], restarts=2).collect()
     assert sorted(model.cents) == [[0.0, 1.0], [1.0, 1.0]] and model.inertia == 0 and model.converged
+
+
+def test_boosting_passes_of_a_small_table_take_few_tasks(spark):
+    rows = spark.range(400).selectExpr("string(id) customer_id", "int(id % 2) churned", "double(id % 7) a", "1.0D weight", "'train' split")
+    training = rows.repartition(60).persist()
+    jobs = tasks_of(spark, lambda: churn.fit_churn_model(training, ["a"], trees=3))
+    wide = sum(max(stages, default=0) >= 60 for stages in jobs)
+    assert wide < 3 * 4  # three trees of four levels
+    training.unpersist()

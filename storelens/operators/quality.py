@@ -1,7 +1,7 @@
 """Data-quality checks on the raw tables, as delivered (no de-duplication).
 
-One fused aggregate per table computes every rule, so each table is scanned
-once; reference checks pre-aggregate purchase rows per id before the
+One fused aggregate per table computes every rule; distinct ids are counted in a
+scan of the id column alone; reference checks pre-aggregate purchase rows per id before the
 anti-join, so a hot customer id is collapsed map-side instead of landing in
 one join task.
 """
@@ -64,6 +64,11 @@ def _orphan_rows(purchases: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return per_id.join(ids, on=key, how="left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("v"))
 
 
+def _distinct_ids(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The number of distinct ids, apart from other checks, which would be kept in memory once per id."""
+    return df.select(key).distinct().agg(F.count(key).alias(name))
+
+
 def validate(
     purchases: DataFrame,
     shoppers: DataFrame,
@@ -80,7 +85,6 @@ def validate(
     p = purchases.agg(
         null_cells(purchases).alias("cells"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("transaction_id").alias("ids"),
         F.count_if(F.col("transaction_id").isNull()).alias("null_ids"),
         *[
             expr
@@ -104,7 +108,6 @@ def validate(
     s = shoppers.agg(
         null_cells(shoppers).alias("s_cells"),
         F.count(F.lit(1)).alias("s_rows"),
-        F.count_distinct("customer_id").alias("s_ids"),
         F.count_if((F.col("age") < 18) | (F.col("age") > 100)).alias("age_bad"),
         F.count_if(F.col("age").isNull()).alias("age_null"),
         F.min("age").alias("age_min"),
@@ -130,7 +133,8 @@ def validate(
     )
     oc = _orphan_rows(purchases, shoppers, "customer_id").select(F.col("v").alias("orphan_customers"))
     op = _orphan_rows(purchases, products, "product_id").select(F.col("v").alias("orphan_products"))
-    one = p.crossJoin(s).crossJoin(pr).crossJoin(st).crossJoin(oc).crossJoin(op)
+    ids = _distinct_ids(purchases, "transaction_id", "ids").crossJoin(_distinct_ids(shoppers, "customer_id", "s_ids"))
+    one = p.crossJoin(ids).crossJoin(s).crossJoin(pr).crossJoin(st).crossJoin(oc).crossJoin(op)
 
     zero = F.lit(0)
     none = F.lit(None)

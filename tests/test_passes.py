@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import churn, features, kmeans
+from storelens.operators import churn, features, kmeans, quality
+from storelens.sources import read_table
 
 
 @pytest.fixture
@@ -94,3 +95,11 @@ def test_boosting_passes_of_a_small_table_take_few_tasks(spark):
     wide = sum(max(stages, default=0) >= 60 for stages in jobs)
     assert wide < 3 * 4  # three trees of four levels
     training.unpersist()
+
+
+def test_distinct_ids_are_counted_apart_from_other_checks(spark, sf0001):
+    tables = [read_table(spark, sf0001, name) for name in ("purchases", "shoppers", "products", "stock_levels")]
+    plan = quality.validate(*tables)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    per_id = [line for line in plan if "Aggregate [transaction_id" in line or "Aggregate [customer_id" in line]
+    # Other results beside an id would be held in memory for every single id.
+    assert per_id and not any("min(" in line for line in per_id)

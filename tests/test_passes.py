@@ -1,6 +1,7 @@
 """How often jobs read their input and how many tasks they start: both decide how they scale."""
 
 import datetime as dt
+import threading
 import uuid
 
 import numpy as np
@@ -103,3 +104,18 @@ def test_distinct_ids_are_counted_apart_from_other_checks(spark, sf0001):
     per_id = [line for line in plan if "Aggregate [transaction_id" in line or "Aggregate [customer_id" in line]
     # Other results beside an id would be held in memory for every single id.
     assert per_id and not any("min(" in line for line in per_id)
+
+
+def test_feature_sets_are_trained_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # breaks unless two models are in training at once
+
+    def fit(training, columns, sign):
+        both.wait()
+        return sign
+
+    scores = lambda sign, rows, columns: rows.select("customer_id", (F.col("x") * sign).alias("churn_probability"))
+    monkeypatch.setattr(churn, "fit_churn_model", fit)
+    monkeypatch.setattr(churn, "score", scores)
+    rows = spark.createDataFrame([(f"c{i}", "test", int(i > 4), float(i)) for i in range(10)], "customer_id string, split string, churned int, x double")
+    aucs = churn.compare_feature_sets(rows, {"up": (["x"], {"sign": 1.0}), "down": (["x"], {"sign": -1.0})})
+    assert aucs == {"up": 1.0, "down": 0.0}

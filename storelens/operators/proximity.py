@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storelens.session import cut_lineage
 
 #: Boxes that would need more comparisons than this are cut in half instead.
-COMPARISONS = 100_000
+COMPARISONS = 1_000
 
 
 def cell_side(columns: Sequence[str], eps: float) -> float:
@@ -72,7 +72,13 @@ def _neighbours(left: DataFrame, right: DataFrame, columns: Sequence[str], block
     ]
     a = _end(left.withColumn("block", F.array(*home)), "a").withColumnRenamed("a_block", "_block")
     b = _end(right.withColumn("block", F.explode(F.array(*around))), "b").withColumnRenamed("b_block", "_block")
-    return a.join(b, on="_block").drop("_block")
+    return _spread_join(a, b, ["_block"]).drop("_block")
+
+
+def _spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An equi-join over all shuffle partitions: few rows can meet in very many pairs, so their bytes must not set the tasks."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on=list(on))
 
 
 ENDS = (["a_group", "a_part"], ["b_group", "b_part"])
@@ -94,28 +100,33 @@ def close_groups(
     met = _neighbours(first, first if left is right else boxes(right, columns, side), columns, blocks, side)
     if len(per) > 1:
         met = met.where("a_group < b_group" if left is right else "a_group != b_group")
-    found, level, pairs = None, 0, F.col("a_n") * F.col("b_n")
+    found, level = None, 0
+
+    def add(hits: DataFrame) -> DataFrame:
+        hits = hits.select(*per, "hits")
+        return cut_lineage((hits if found is None else hits.union(found)).groupBy(*per).agg(F.sum("hits").alias("hits")))
+
+    def unsettled(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(pairs.join(found.where(F.col("hits") >= enough), per, "left_anti"))
+
     while True:
-        met = met.where(nearest(columns) <= reach)
-        undecided = cut_lineage(met.where((pairs > 1) & (farthest(columns) > reach)).select(*ENDS[0], *ENDS[1], pairs.alias("pairs")))
-        hits = [met.where(farthest(columns) <= reach).groupBy(*per).agg(F.sum(pairs).alias("hits"))]
-        apart = _total([F.col(f"a_{c}") - F.col(f"b_{c}") for c in columns])
-        compared = (
-            undecided.where(F.col("pairs") <= COMPARISONS)
-            .join(_members(left, columns, side, level, "a"), ENDS[0])
-            .join(_members(right, columns, side, level, "b"), ENDS[1])
+        near = met.where(nearest(columns) <= reach).withColumns(
+            {"pairs": F.col("a_n") * F.col("b_n"), "within": farthest(columns) <= reach}
         )
-        hits.append(compared.where(apart <= reach).groupBy(*per).agg(F.count(F.lit(1)).alias("hits")))
-        hits += [] if found is None else [found]
-        found = cut_lineage(reduce(DataFrame.unionByName, hits).groupBy(*per).agg(F.sum("hits").alias("hits")))
-        crowded = undecided.where(F.col("pairs") > COMPARISONS).drop("pairs")
-        crowded = cut_lineage(crowded.join(found.where(F.col("hits") >= enough), per, "left_anti"))
+        near = cut_lineage(near.select(*ENDS[0], *ENDS[1], "pairs", "within"))
+        found = add(near.where("within").withColumnRenamed("pairs", "hits"))
+        undecided = unsettled(near.where("not within").drop("within"))
+        apart = _total([F.col(f"a_{c}") - F.col(f"b_{c}") for c in columns])
+        few = undecided.where(F.col("pairs") <= COMPARISONS).join(_members(left, columns, side, level, "a"), ENDS[0])
+        compared = _spread_join(few, _members(right, columns, side, level, "b"), ENDS[1])
+        found = add(compared.where(apart <= reach).withColumn("hits", F.lit(1)))
+        crowded = unsettled(undecided.where(F.col("pairs") > COMPARISONS).drop("pairs"))
         if crowded.isEmpty():
             return found
         level += 1
+        halved = crowded.join(_halves(left, crowded, columns, side, level, "a"), ENDS[0])
         met = (
-            crowded.join(_halves(left, crowded, columns, side, level, "a"), ENDS[0])
-            .join(_halves(right, crowded, columns, side, level, "b"), ENDS[1])
+            _spread_join(halved, _halves(right, crowded, columns, side, level, "b"), ENDS[1])
             .drop("a_part", "b_part")
             .withColumnsRenamed({"a_half": "a_part", "b_half": "b_part"})
         )

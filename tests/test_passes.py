@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import churn, features, kmeans, quality
+from storelens.plans import jobs
 from storelens.sources import read_table
 
 
@@ -119,3 +120,28 @@ def test_feature_sets_are_trained_at_the_same_time(spark, monkeypatch):
     rows = spark.createDataFrame([(f"c{i}", "test", int(i > 4), float(i)) for i in range(10)], "customer_id string, split string, churned int, x double")
     aucs = churn.compare_feature_sets(rows, {"up": (["x"], {"sign": 1.0}), "down": (["x"], {"sign": -1.0})})
     assert aucs == {"up": 1.0, "down": 0.0}
+
+
+def test_churn_labels_keep_few_days_per_customer(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(churn, "cut_lineage", lambda df: written.append(df.count()) or df)
+    daily = spark.range(360).selectExpr("'c' customer_id", "date_add(date'2024-01-01', int(id)) date")
+    assert [r.churned for r in churn.churn_labels(daily).collect()] == [0]
+    assert written[0] <= 5  # one row per period of 90 days
+
+
+@pytest.mark.parametrize("shift", [0, 1, 37, 89])
+def test_churn_labels_at_the_ends_of_the_observed_window(spark, shift):
+    last = dt.date(2024, 6, 1) + dt.timedelta(shift)
+    ages = {"newest": [0], "too old": [181], "oldest": [180, 400], "youngest": [91, 300], "outcome": [90], "both": [5, 95], "around": [90, 181]}
+    rows = [(name, last - dt.timedelta(days)) for name, all_days in ages.items() for days in all_days]
+    labels = churn.churn_labels(spark.createDataFrame(rows, "customer_id string, date date"))
+    assert {r.customer_id: r.churned for r in labels.collect()} == {"oldest": 1, "youngest": 1, "both": 0}
+
+
+def test_churn_jobs_derive_clean_sales_once(spark, sf0001, monkeypatch):
+    derived = []
+    clean = jobs.clean_rows
+    monkeypatch.setattr(jobs, "_clean", lambda *source: derived.append(source) or clean(*source))
+    feats, labels = jobs.features_and_labels(spark, sf0001)
+    assert len(derived) == 1 and feats.count() and labels.count()

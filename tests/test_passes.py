@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import churn, features, kmeans, quality
+from storelens.operators import churn, cleaning, features, kmeans, quality
 from storelens.plans import jobs
 from storelens.sources import read_table
 
@@ -122,6 +122,14 @@ def test_feature_sets_are_trained_at_the_same_time(spark, monkeypatch):
     assert aucs == {"up": 1.0, "down": 0.0}
 
 
+def test_latest_versions_are_sorted_only_after_their_shuffle(spark):
+    sales = spark.range(100).selectExpr("string(id % 50) transaction_id", "id loaded_at")
+    latest = cleaning.latest_per_key(sales, "transaction_id", "loaded_at")
+    before_shuffle = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in before_shuffle  # it would sort every input file as a whole
+    assert sorted(r.loaded_at for r in latest.collect()) == list(range(50, 100))
+
+
 def test_churn_labels_keep_few_days_per_customer(spark, monkeypatch):
     written = []
     monkeypatch.setattr(churn, "cut_lineage", lambda df: written.append(df.count()) or df)

@@ -153,3 +153,24 @@ def test_churn_jobs_derive_clean_sales_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_clean", lambda *source: derived.append(source) or clean(*source))
     feats, labels = jobs.features_and_labels(spark, sf0001)
     assert len(derived) == 1 and feats.count() and labels.count()
+
+
+def test_capped_sales_derive_clean_rows_once(spark, sf0001, monkeypatch):
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(quantity):
+        derived.add(1)
+        return quantity
+
+    clean = jobs.clean_rows(spark, sf0001)
+    counted = clean.withColumn("quantity", F.udf(count, clean.schema["quantity"].dataType).asNondeterministic()("quantity"))
+    monkeypatch.setattr(jobs, "_clean", lambda *source: counted)
+    assert jobs.clean_sales(spark, sf0001).count() == derived.value
+
+
+def test_forecast_builds_its_daily_series_once(spark, sf0001, monkeypatch):
+    written = []
+    cut = jobs.cut_lineage
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: written.append(df.columns) or cut(df))
+    assert jobs.recursive_forecast(spark, sf0001).count() == 30
+    assert len(written) == 1 and "revenue" in written[0]
